@@ -51,3 +51,29 @@ def publish_table(df: DataFrame, database: str, name: str, partition_by: list[st
 
 def read_published(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`")
+
+
+def publish_split(df: DataFrame, database: str, split_col: str, tables: dict[str, str]) -> dict[str, DataFrame]:
+    """Write ``df`` once, partitioned by ``split_col``, and publish each value's folder as a table.
+
+    ``tables`` maps a value of ``split_col`` (a short, path-safe word) to a table name.
+    One pass over the input produces every table, e.g. clean and quarantined rows.
+    A value without rows still gets an empty table with the full schema.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    location = f"{lake_root(spark)}/{database}/_split_{'_'.join(sorted(tables.values()))}/v_{new_run_id()}"
+    df.write.mode("errorifexists").format("parquet").partitionBy(split_col).save(location)
+    payload_schema = df.drop(split_col).schema
+    out = {}
+    for value, name in tables.items():
+        folder = f"{location}/{split_col}={value}"
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            spark.createDataFrame([], payload_schema).write.mode("errorifexists").parquet(folder)
+        if table_exists(spark, f"{database}.{name}"):
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=payload_schema)
+        out[value] = spark.table(f"`{database}`.`{name}`")
+    return out
