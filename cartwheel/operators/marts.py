@@ -16,8 +16,9 @@ Scale notes
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import as_datetime, mean_minutes_half_up, span_micros, ts_literal
@@ -73,18 +74,23 @@ def dim_users(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
     )
 
 
-def activity_rollup(fact: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
-    """Fact rows rolled up by ``(user_id, event_date, category)``.
+def activity_rollup(fact: DataFrame, as_of: dt.datetime | str | Column, days: int = 7,
+                    by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Fact rows rolled up by ``(*by, event_date, category)``.
 
     Carries the row count, the counts of all, click and purchase rows at or after
     ``as_of - days`` and the first and last event time.  Null users, dates and categories
-    are groups of their own.
+    are groups of their own.  ``as_of`` is a literal time or a column (several cut-offs
+    rolled up in one pass, with the cut-off column among ``by``).
     """
-    since = ts_literal(as_datetime(as_of) - dt.timedelta(days=days))
+    if isinstance(as_of, Column):
+        since = as_of - F.make_dt_interval(F.lit(days))
+    else:
+        since = ts_literal(as_datetime(as_of) - dt.timedelta(days=days))
     ts = F.col("event_timestamp")
     recent = ts >= since
     return fact.groupBy(
-        "user_id", F.to_date(ts).alias("event_date"), "category"
+        *by, F.to_date(ts).alias("event_date"), "category"
     ).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(recent).alias("n_recent"),
@@ -95,34 +101,34 @@ def activity_rollup(fact: DataFrame, as_of: dt.datetime | str, days: int = 7) ->
     )
 
 
-def recent_counts(rollup: DataFrame) -> DataFrame:
+def recent_counts(rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per user: all, click and purchase rows from seven days before ``as_of`` onward (no upper bound)."""
-    return rollup.groupBy("user_id").agg(
+    return rollup.groupBy(*by).agg(
         F.sum("n_recent").cast("bigint").alias("count_interactions_last_7_days"),
         F.sum("n_recent_clicks").cast("bigint").alias("count_clicks_last_7_days"),
         F.sum("n_recent_purchases").cast("bigint").alias("count_purchases_last_7_days"),
     )
 
 
-def favorite_category(rollup: DataFrame) -> DataFrame:
+def favorite_category(rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per user, the non-null category with the most rows over all history.
 
     Ties go to the smallest category in code-point order: ``min(struct(-n, category))``
     orders by count descending, then category ascending, in one partial aggregate.
     Users whose rows have no category get null.
     """
-    per_category = rollup.groupBy("user_id", "category").agg(F.sum("n_rows").alias("n"))
+    per_category = rollup.groupBy(*by, "category").agg(F.sum("n_rows").alias("n"))
     best = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("category"))))
-    return per_category.groupBy("user_id").agg(best.getField("category").alias("favorite_category_last_7_days"))
+    return per_category.groupBy(*by).agg(best.getField("category").alias("favorite_category_last_7_days"))
 
 
-def daily_sessions(rollup: DataFrame) -> DataFrame:
+def daily_sessions(rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """First and last event time per user and calendar day (null dates form one group)."""
-    return rollup.groupBy("user_id", "event_date").agg(
-        F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
+    return rollup.groupBy(*by, "event_date").agg(F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
 
 
-def avg_session_duration(daily: DataFrame, cap_minutes: int = SESSION_CAP_MINUTES) -> DataFrame:
+def avg_session_duration(daily: DataFrame, cap_minutes: int = SESSION_CAP_MINUTES,
+                         by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Mean over a user's days of the day's span in minutes, each capped before averaging.
 
     A single-event day spans 0; the null-date group has a null span, which the cap turns
@@ -131,28 +137,24 @@ def avg_session_duration(daily: DataFrame, cap_minutes: int = SESSION_CAP_MINUTE
     cap = F.lit(cap_minutes * MICROS_PER_MINUTE).cast("bigint")
     capped = F.least(span_micros(F.col("min_ts"), F.col("max_ts")), cap)
     capped = F.coalesce(capped, cap)
-    per_user = daily.groupBy("user_id").agg(
+    per_user = daily.groupBy(*by).agg(
         F.sum(capped).cast("bigint").alias("span_micros"), F.count(F.lit(1)).alias("n_days"))
     return per_user.select(
-        "user_id",
-        mean_minutes_half_up("span_micros", "n_days").alias("avg_daily_session_duration_minutes"))
+        *by, mean_minutes_half_up("span_micros", "n_days").alias("avg_daily_session_duration_minutes"))
 
 
-def user_features_mart(dim: DataFrame, fact: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
-    """One row per dimension row with 7-day counts, favourite category and session minutes.
+def features_from_rollup(dim: DataFrame, rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Join the per-user aggregates of a rollup to the dimension rows, with defaults for inactive users.
 
-    Counts default to 0 and the duration to 0.00; ``event_timestamp`` is ``as_of``.
+    ``dim`` carries ``user_id``, ``country`` and every other key of ``by``.
     """
-    rollup = activity_rollup(fact.filter(F.col("user_id").isNotNull()), as_of, days)
-    recent = recent_counts(rollup)
-    favorite = favorite_category(rollup)
-    sessions = avg_session_duration(daily_sessions(rollup))
+    keys = list(by)
     zero = F.lit(0).cast("bigint")
-    joined = (dim.select("user_id", "country")
-              .join(recent, "user_id", "left")
-              .join(favorite, "user_id", "left")
-              .join(sessions, "user_id", "left"))
+    joined = (dim.join(recent_counts(rollup, by), keys, "left")
+              .join(favorite_category(rollup, by), keys, "left")
+              .join(avg_session_duration(daily_sessions(rollup, by), by=by), keys, "left"))
     return joined.select(
+        *[c for c in keys if c != "user_id"],
         "user_id",
         "country",
         F.coalesce("count_interactions_last_7_days", zero).alias("count_interactions_last_7_days"),
@@ -161,5 +163,14 @@ def user_features_mart(dim: DataFrame, fact: DataFrame, as_of: dt.datetime | str
         "favorite_category_last_7_days",
         F.coalesce("avg_daily_session_duration_minutes", F.lit(0).cast("decimal(10,2)"))
         .alias("avg_daily_session_duration_minutes"),
-        ts_literal(as_datetime(as_of)).alias("event_timestamp"),
     )
+
+
+def user_features_mart(dim: DataFrame, fact: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
+    """One row per dimension row with 7-day counts, favourite category and session minutes.
+
+    Counts default to 0 and the duration to 0.00; ``event_timestamp`` is ``as_of``.
+    """
+    rollup = activity_rollup(fact.filter(F.col("user_id").isNotNull()), as_of, days)
+    features = features_from_rollup(dim.select("user_id", "country"), rollup)
+    return features.withColumn("event_timestamp", ts_literal(as_datetime(as_of)))

@@ -1,0 +1,43 @@
+"""Salting of hot keys for operators that must see a whole key group in one window.
+
+Aggregations handle hot keys through map-side partial aggregation, but a window over a
+key sends the whole group to one task.  ``hot_key_salts`` finds the keys whose row
+count exceeds a threshold and gives each a number of salts so that every salted
+sub-group holds about ``rows_per_task`` rows.  The hot-key table is bounded by
+construction (the threshold is at least ``total / max_hot_keys``), so it is safe to
+broadcast; rows of cold keys get salt 0 and are not replicated.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+N_SALTS = "_n_salts"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_MAX_HOT_KEYS = 10_000
+
+
+def hot_key_salts(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """``(key, _n_salts)`` for keys holding more than the threshold of rows (at most ``max_hot_keys``)."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(rows_per_task).cast("bigint"), F.ceil(total / F.lit(max_hot_keys)))
+    hot = counts.filter(F.col("_n") > threshold)
+    return hot.select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias(N_SALTS))
+
+
+def salt_rows(df: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``_salt``: a hash of ``spread_by`` modulo the key's salts for hot keys, 0 otherwise."""
+    joined = df.join(F.broadcast(hot), on=key, how="left")
+    salt = F.when(F.col(N_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(spread_by), F.col(N_SALTS)))
+    return joined.withColumn(SALT, salt.cast("int")).drop(N_SALTS)
+
+
+def replicate_rows(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_salt`` and copy each row of a hot key once per salt, so every salted group sees it."""
+    joined = df.join(F.broadcast(hot), on=key, how="left")
+    salts = F.when(F.col(N_SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(N_SALTS) - 1))
+    return joined.withColumn(SALT, F.explode(salts)).drop(N_SALTS)
