@@ -12,12 +12,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-partition summaries below run in Python workers; shipping this module by value lets
+# them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DISTINCT_LG_K = 12
 DAILY_LG_K = 14
 QUANTILE_ACCURACY = 10000
