@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cartwheel.operators import features as FE
 from cartwheel.operators import marts
 from cartwheel.plans.common import REPORTING_TIME, fact_rows, raw, staged_events, staged_users
-from cartwheel.plans.transform import USER_FEATURES_MART_SQL, user_features_mart_rows
-from cartwheel.session import lake_root
-from cartwheel.sources.catalog import ensure_database, publish_table, table_exists
+from cartwheel.plans.transform import (FACT_EVENTS_SQL, USER_FEATURES_MART_SQL, user_features_mart_rows,
+                                      user_features_mart_sql)
+from cartwheel.sources.catalog import ensure_database, publish_partitions, publish_table, table_exists
 
 FEATURES_DB = "features"
 ONLINE_DB = "online"
@@ -65,6 +65,16 @@ LEFT JOIN ({MATERIALIZE_ONLINE_FEATURES_SQL}) o ON o.user_id = u.user_id
 """
 
 
+def _snapshot_sql(cut: dt.datetime) -> str:
+    fact = (f"SELECT * FROM ({FACT_EVENTS_SQL}) f0 WHERE event_timestamp IS NOT NULL "
+            f"AND event_timestamp <= TIMESTAMP '{cut:%Y-%m-%d %H:%M:%S}'")
+    since = cut - dt.timedelta(days=7)
+    return user_features_mart_sql(fact, f"{cut:%Y-%m-%d %H:%M:%S}", f"{since:%Y-%m-%d %H:%M:%S}")
+
+
+APPEND_FEATURE_SNAPSHOT_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_snapshot_sql(c)}) s" for c in SNAPSHOT_TIMES)
+
+
 def register_feature_view(spark: SparkSession, view: FE.FeatureView, source_table: str) -> DataFrame:
     """Record the view's declaration (entity, timestamp field, TTL, features) in ``features.feature_views``."""
     ensure_database(spark, FEATURES_DB)
@@ -92,23 +102,15 @@ def append_feature_snapshot(spark: SparkSession, data_dir: str,
                             as_ofs: tuple[dt.datetime, ...] = SNAPSHOT_TIMES) -> DataFrame:
     """Build the mart at each cut-off without future leakage and append it to the snapshot history.
 
-    The history is partitioned by cut-off and written with dynamic partition overwrite,
-    so appending a cut-off that is already present replaces it instead of doubling it.
+    The history is partitioned by cut-off; appending a cut-off that is already present
+    re-points its partition to the new rows, so it is replaced, never doubled.
     """
     dim = marts.dim_users(staged_users(spark, data_dir), staged_events(spark, data_dir))
     snaps = FE.snapshot_marts(dim, fact_rows(spark, data_dir), as_ofs)
     keyed = snaps.withColumn("as_of_key", F.date_format("event_timestamp", "yyyyMMdd'T'HHmmss"))
-    ensure_database(spark, FEATURES_DB)
-    location = f"{lake_root(spark)}/{FEATURES_DB}/user_feature_snapshots"
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_key").format("parquet").save(location))
-    name = f"{FEATURES_DB}.user_feature_snapshots"
-    if not table_exists(spark, name):
-        spark.catalog.createTable(name, path=location, source="parquet")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
     keys = [a.strftime("%Y%m%dT%H%M%S") for a in as_ofs]
-    return spark.table(name).filter(F.col("as_of_key").isin(keys)).drop("as_of_key")
+    table = publish_partitions(keyed, FEATURES_DB, "user_feature_snapshots", "as_of_key", keys)
+    return table.filter(F.col("as_of_key").isin(keys)).drop("as_of_key")
 
 
 def point_in_time_user_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from cartwheel.operators import interactions as I
 from cartwheel.operators import marts
 from cartwheel.operators.merge import merge_latest
 from cartwheel.plans.common import ANALYTICS_DB, REPORTING_TIME, raw, staged_events, staged_products, staged_users
-from cartwheel.plans.interactions import strengths
+from cartwheel.plans import transform as T
+from cartwheel.plans.interactions import ENCODE_PRODUCT_IDS_SQL, ENCODE_USER_IDS_SQL, strengths
 from cartwheel.plans.transform import build_user_features_mart
 from cartwheel.session import lake_root, new_run_id
 from cartwheel.sources.catalog import publish_table, publish_view
@@ -42,6 +43,22 @@ UNION ALL SELECT 'marketing_offers', 'loaded', count(*) FROM marketing_offers
 
 CSV_ROUND_TRIP_EVENTS_SQL = "SELECT * FROM user_events"
 
+WRITE_ID_DICTIONARIES_SQL = f"""
+SELECT 'user' AS kind, user_id AS id, user_code AS code FROM ({ENCODE_USER_IDS_SQL}) u
+UNION ALL
+SELECT 'product', product_id, product_code FROM ({ENCODE_PRODUCT_IDS_SQL}) p
+"""
+
+RUN_TRANSFORM_MODELS_SQL = f"""
+SELECT 'stg_users' AS model, 'view' AS kind, count(*) AS row_count FROM ({T.STAGE_USERS_SQL}) x
+UNION ALL SELECT 'stg_products', 'view', count(*) FROM ({T.STAGE_PRODUCTS_SQL}) x
+UNION ALL SELECT 'stg_events', 'view', count(*) FROM ({T.STAGE_EVENTS_SQL}) x
+UNION ALL SELECT 'fact_events', 'table', count(*) FROM ({T.FACT_EVENTS_SQL}) x
+UNION ALL SELECT 'user_product_interactions', 'table', count(*) FROM ({T.USER_PRODUCT_INTERACTIONS_SQL}) x
+UNION ALL SELECT 'dim_users', 'table', count(*) FROM ({T.DIM_USERS_SQL}) x
+UNION ALL SELECT 'mart_user_features', 'table', count(*) FROM ({T.USER_FEATURES_MART_SQL}) x
+"""
+
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five raw files of ``data_dir`` into the ``raw`` database and report row counts."""
@@ -92,22 +109,21 @@ def run_transform_models(spark: SparkSession, data_dir: str, as_of: dt.datetime
     or failure at any point leaves the previous version readable and a rerun replaces
     every table in full.  Later marts read the stored earlier ones.
     """
-    report = []
     views = {"stg_users": staged_users(spark, data_dir), "stg_products": staged_products(spark, data_dir),
              "stg_events": staged_events(spark, data_dir)}
     for name, df in views.items():
         publish_view(df, name)
-        report.append((name, "view", spark.table(name).count()))
-    fact, n_fact = _publish_counted(marts.fact_events(spark.table("stg_events"), spark.table("stg_products")),
+    # The views are counted while the marts read them, so counting costs no extra scan.
+    seen = {name: Observation(f"view_{name}") for name in views}
+    observed = {name: spark.table(name).observe(seen[name], F.count(F.lit(1)).alias("rows")) for name in views}
+    fact, n_fact = _publish_counted(marts.fact_events(observed["stg_events"], observed["stg_products"]),
                                     "fact_events")
-    report.append(("fact_events", "table", n_fact))
     _, n_upi = _publish_counted(marts.user_product_interactions(fact), "user_product_interactions")
-    report.append(("user_product_interactions", "table", n_upi))
-    dim, n_dim = _publish_counted(marts.dim_users(spark.table("stg_users"), spark.table("stg_events")),
-                                  "dim_users")
-    report.append(("dim_users", "table", n_dim))
+    dim, n_dim = _publish_counted(marts.dim_users(observed["stg_users"], spark.table("stg_events")), "dim_users")
     _, n_mart = _publish_counted(marts.user_features_mart(dim, fact, as_of), "mart_user_features")
-    report.append(("mart_user_features", "table", n_mart))
+    report = [(name, "view", int(seen[name].get["rows"])) for name in views]
+    report += [("fact_events", "table", n_fact), ("user_product_interactions", "table", n_upi),
+               ("dim_users", "table", n_dim), ("mart_user_features", "table", n_mart)]
     return spark.createDataFrame(report, "model string, kind string, row_count bigint")
 
 

@@ -11,6 +11,7 @@ from cartwheel.operators import recommend as RC
 from cartwheel.operators.interactions import SPLIT_SEED, TRAIN_SHARE
 from cartwheel.plans.common import staged_products
 from cartwheel.plans.interactions import INTERACTION_STRENGTH_SQL, strengths
+from cartwheel.session import materialize
 
 _STRENGTH_CELLS = f"""
 SELECT user_id, product_id, interaction_strength AS strength,
@@ -90,7 +91,8 @@ def split_cells(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
     """Interaction cells ``(user_id, product_id, strength, in_train)`` split by a seeded draw on their ids."""
     s = strengths(spark, data_dir).select(
         "user_id", "product_id", F.col("interaction_strength").alias("strength"))
-    return s.withColumn("in_train", seeded_uniform(seed, "user_id", "product_id") < F.lit(train_share))
+    # Read by several actions of the evaluation: computed once.
+    return materialize(s.withColumn("in_train", seeded_uniform(seed, "user_id", "product_id") < F.lit(train_share)))
 
 
 def _stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +101,8 @@ def _stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_unseen_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen products per user by category affinity times rating."""
-    cells = strengths(spark, data_dir).select(
-        "user_id", "product_id", F.col("interaction_strength").alias("strength"))
+    cells = materialize(strengths(spark, data_dir).select(
+        "user_id", "product_id", F.col("interaction_strength").alias("strength")))
     return RC.category_affinity_top_n(cells, _stage_rows(spark, data_dir), 10)
 
 

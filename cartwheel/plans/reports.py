@@ -143,6 +143,21 @@ SELECT event_id, row_number() OVER (ORDER BY event_id) AS order_id FROM user_eve
 """
 
 
+DERIVE_ORDERS_FROM_PURCHASES_SQL = """
+WITH p AS (
+  SELECT e.event_id, e.user_id, e.product_id, e."timestamp" AS purchase_date, pr.price
+  FROM user_events e JOIN products pr ON pr.product_id = e.product_id WHERE e.event_type = 'purchase'),
+q AS (
+  SELECT *, CAST(floor(CAST('0x' || substr(md5('42:' || event_id || ':' || product_id || ':quantity'), 1, 8)
+                            AS UBIGINT) / 4294967296.0 * 3) + 1 AS INTEGER) AS quantity
+  FROM p)
+SELECT row_number() OVER (ORDER BY event_id, user_id NULLS FIRST, product_id NULLS FIRST,
+                          purchase_date NULLS FIRST, price NULLS FIRST, quantity NULLS FIRST) AS order_id,
+       user_id, product_id, quantity, price, purchase_date
+FROM q
+"""
+
+
 def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products reached by the most distinct users."""
     return R.popular_products(fact_rows(spark, data_dir), 20)

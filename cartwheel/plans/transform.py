@@ -61,49 +61,60 @@ LEFT JOIN (SELECT user_id, count(*) AS n, min("timestamp") AS first_ts, max("tim
   ON u.user_id = a.user_id
 """
 
-RECENT_EVENT_COUNTS_SQL = f"""
+def recent_event_counts_sql(fact_sql: str, since: str) -> str:
+    """Per-user 7-day counts over the fact rows of ``fact_sql`` from ``since`` on."""
+    return f"""
 SELECT user_id,
-       count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '2024-01-24 00:00:00') AS count_interactions_last_7_days,
-       count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '2024-01-24 00:00:00' AND event_type = 'click')
+       count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '{since}') AS count_interactions_last_7_days,
+       count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '{since}' AND event_type = 'click')
          AS count_clicks_last_7_days,
-       count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '2024-01-24 00:00:00' AND event_type = 'purchase')
+       count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '{since}' AND event_type = 'purchase')
          AS count_purchases_last_7_days
-FROM ({FACT_EVENTS_SQL}) f GROUP BY user_id
+FROM ({fact_sql}) f GROUP BY user_id
 """
 
-FAVORITE_CATEGORY_SQL = f"""
+
+def favorite_category_sql(fact_sql: str) -> str:
+    """Each user's most frequent non-null category, ties to the smallest."""
+    return f"""
 WITH per_cat AS (
-  SELECT user_id, category, count(*) AS n FROM ({FACT_EVENTS_SQL}) f
+  SELECT user_id, category, count(*) AS n FROM ({fact_sql}) f
   WHERE user_id IS NOT NULL AND category IS NOT NULL GROUP BY user_id, category),
 ranked AS (
   SELECT user_id, category, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, category) AS rn
   FROM per_cat)
 SELECT u.user_id, r.category AS favorite_category_last_7_days
-FROM (SELECT DISTINCT user_id FROM ({FACT_EVENTS_SQL}) f WHERE user_id IS NOT NULL) u
+FROM (SELECT DISTINCT user_id FROM ({fact_sql}) f WHERE user_id IS NOT NULL) u
 LEFT JOIN ranked r ON r.user_id = u.user_id AND r.rn = 1
 """
 
-DAILY_ACTIVITY_SPANS_SQL = f"""
+
+def daily_activity_spans_sql(fact_sql: str) -> str:
+    return f"""
 SELECT user_id, CAST(event_timestamp AS DATE) AS event_date, min(event_timestamp) AS min_ts,
        max(event_timestamp) AS max_ts
-FROM ({FACT_EVENTS_SQL}) f GROUP BY user_id, CAST(event_timestamp AS DATE)
+FROM ({fact_sql}) f GROUP BY user_id, CAST(event_timestamp AS DATE)
 """
 
-AVG_DAILY_SESSION_MINUTES_SQL = f"""
+
+def avg_daily_session_minutes_sql(fact_sql: str) -> str:
+    return f"""
 WITH spans AS (
   SELECT user_id, least(coalesce(date_diff('microsecond', min_ts, max_ts), 7200000000), 7200000000) AS s
-  FROM ({DAILY_ACTIVITY_SPANS_SQL}) d)
+  FROM ({daily_activity_spans_sql(fact_sql)}) d)
 SELECT user_id,
        CAST(CAST((2 * sum(s) + 600000 * count(*)) // (1200000 * count(*)) AS DECIMAL(20,0)) / 100
             AS DECIMAL(10,2)) AS avg_daily_session_duration_minutes
 FROM spans GROUP BY user_id
 """
 
-USER_FEATURES_MART_SQL = f"""
-WITH fact AS ({FACT_EVENTS_SQL}),
-recent AS ({RECENT_EVENT_COUNTS_SQL}),
-fav AS ({FAVORITE_CATEGORY_SQL}),
-sess AS ({AVG_DAILY_SESSION_MINUTES_SQL}),
+
+def user_features_mart_sql(fact_sql: str, as_of: str, since: str) -> str:
+    """The feature mart over the fact rows of ``fact_sql``, stamped ``as_of``."""
+    return f"""
+WITH recent AS ({recent_event_counts_sql(fact_sql, since)}),
+fav AS ({favorite_category_sql(fact_sql)}),
+sess AS ({avg_daily_session_minutes_sql(fact_sql)}),
 dim AS ({DIM_USERS_SQL})
 SELECT d.user_id, d.country,
        coalesce(r.count_interactions_last_7_days, 0) AS count_interactions_last_7_days,
@@ -111,7 +122,7 @@ SELECT d.user_id, d.country,
        coalesce(r.count_purchases_last_7_days, 0) AS count_purchases_last_7_days,
        f.favorite_category_last_7_days,
        coalesce(s.avg_daily_session_duration_minutes, CAST(0 AS DECIMAL(10,2))) AS avg_daily_session_duration_minutes,
-       TIMESTAMP '2024-01-31 00:00:00' AS event_timestamp
+       TIMESTAMP '{as_of}' AS event_timestamp
 FROM dim d
 LEFT JOIN recent r ON r.user_id = d.user_id
 LEFT JOIN fav f ON f.user_id = d.user_id
@@ -119,6 +130,13 @@ LEFT JOIN sess s ON s.user_id = d.user_id
 """
 
 
+RECENT_EVENT_COUNTS_SQL = recent_event_counts_sql(FACT_EVENTS_SQL, "2024-01-24 00:00:00")
+FAVORITE_CATEGORY_SQL = favorite_category_sql(FACT_EVENTS_SQL)
+DAILY_ACTIVITY_SPANS_SQL = daily_activity_spans_sql(FACT_EVENTS_SQL)
+AVG_DAILY_SESSION_MINUTES_SQL = avg_daily_session_minutes_sql(FACT_EVENTS_SQL)
+USER_FEATURES_MART_SQL = user_features_mart_sql(FACT_EVENTS_SQL, "2024-01-31 00:00:00", "2024-01-24 00:00:00")
+
+
 # --- staging views -------------------------------------------------------------------
 
 def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A fresh 32-hex-digit identifier for a run or a table version."""
     return uuid.uuid4().hex
+
+
+def materialize(df):
+    """Cut ``df``'s lineage by a reliable checkpoint in the shared checkpoint folder.
+
+    Used for intermediates that several actions of one job read, so they are computed
+    once and survive the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

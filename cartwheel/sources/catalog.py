@@ -77,3 +77,38 @@ def publish_split(df: DataFrame, database: str, split_col: str, tables: dict[str
         spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=payload_schema)
         out[value] = spark.table(f"`{database}`.`{name}`")
     return out
+
+
+def publish_partitions(df: DataFrame, database: str, name: str, partition_col: str, values: list[str]) -> DataFrame:
+    """Write ``df`` (whose ``partition_col`` takes the given ``values``) and point those partitions at it.
+
+    The table is partitioned by ``partition_col`` and each partition has its own
+    location, so publishing a value that already exists replaces that partition by
+    re-pointing it to the new folder: other partitions are untouched, nothing is
+    deleted, and readers see either the old or the new version of a partition.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    root = f"{lake_root(spark)}/{database}/{name}"
+    location = f"{root}/v_{new_run_id()}"
+    df.write.mode("errorifexists").format("parquet").partitionBy(partition_col).save(location)
+    qualified = f"`{database}`.`{name}`"
+    payload = df.drop(partition_col)
+    if not table_exists(spark, f"{database}.{name}"):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in payload.schema.fields)
+        spark.sql(f"CREATE TABLE {qualified} ({columns}, `{partition_col}` STRING) USING parquet "
+                  f"PARTITIONED BY (`{partition_col}`) LOCATION '{root}/_base'")
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    for value in values:
+        folder = f"{location}/{partition_col}={value}"
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            spark.createDataFrame([], payload.schema).write.mode("errorifexists").parquet(folder)
+        spec = f"(`{partition_col}` = '{value}')"
+        if f"{partition_col}={value}" in existing:
+            spark.sql(f"ALTER TABLE {qualified} PARTITION {spec} SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {qualified} ADD PARTITION {spec} LOCATION '{folder}'")
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)

@@ -17,6 +17,7 @@ CASES = [
     (P.point_in_time_user_features, P.POINT_IN_TIME_USER_FEATURES_SQL),
     (P.materialize_online_features, P.MATERIALIZE_ONLINE_FEATURES_SQL),
     (P.lookup_online_features, P.LOOKUP_ONLINE_FEATURES_SQL),
+    (P.append_feature_snapshot, P.APPEND_FEATURE_SNAPSHOT_SQL),
 ]
 
 

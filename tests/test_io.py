@@ -18,8 +18,10 @@ from tests.conftest import assert_same_rows, duck_for, sf_dir
 
 @pytest.mark.parametrize("job,sql", [(P.upsert_user_events, P.UPSERT_USER_EVENTS_SQL),
                                      (P.load_raw_tables, P.LOAD_RAW_TABLES_SQL),
-                                     (P.csv_round_trip_events, P.CSV_ROUND_TRIP_EVENTS_SQL)],
-                         ids=["upsert", "load", "csv"])
+                                     (P.csv_round_trip_events, P.CSV_ROUND_TRIP_EVENTS_SQL),
+                                     (P.write_id_dictionaries, P.WRITE_ID_DICTIONARIES_SQL),
+                                     (P.run_transform_models, P.RUN_TRANSFORM_MODELS_SQL)],
+                         ids=["upsert", "load", "csv", "dictionaries", "transform_run"])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_matches_sql(spark, folder, job, sql):
     data_dir = sf_dir(folder)

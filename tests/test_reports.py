@@ -24,6 +24,7 @@ CASES = [
     (P.products_by_category, P.PRODUCTS_BY_CATEGORY_SQL),
     (P.purchase_events, P.PURCHASE_EVENTS_SQL),
     (P.number_purchase_orders, P.NUMBER_PURCHASE_ORDERS_SQL),
+    (P.derive_orders_from_purchases, P.DERIVE_ORDERS_FROM_PURCHASES_SQL),
 ]
 
 
