@@ -111,7 +111,8 @@ def ranking_metrics_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = split_cells(spark, data_dir)
     train = cells.filter("in_train").drop("in_train")
     test = cells.filter(~F.col("in_train")).select("user_id", "product_id")
-    recs = RC.category_affinity_top_n(train, _stage_rows(spark, data_dir), 10)
+    # Only users with test cells count in the metrics, so only they need recommendations.
+    recs = RC.category_affinity_top_n(train, _stage_rows(spark, data_dir), 10, for_users=test)
     return M.ranking_metrics(recs, test, 10)
 
 
@@ -120,4 +121,4 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     cells = split_cells(spark, data_dir)
     train = cells.filter("in_train").drop("in_train")
     test = cells.filter(~F.col("in_train")).select("user_id", "product_id")
-    return M.ranking_metrics(RC.popularity_top_n(train, 10), test, 10)
+    return M.ranking_metrics(RC.popularity_top_n(train, 10, for_users=test), test, 10)
