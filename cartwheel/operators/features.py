@@ -74,8 +74,8 @@ def snapshot_marts(dim: DataFrame, fact: DataFrame, as_ofs: Sequence[dt.datetime
     """The feature mart at several past times in one pass, without future leakage.
 
     Each fact row is tagged with every cut-off at or after its event time (rows without
-    a time are dropped), then one rollup keyed by ``(as_of, user, day, category)`` feeds
-    all snapshots.  Output: one row per dimension row per cut-off, ``event_timestamp`` =
+    a time are dropped), then one grouping-sets aggregate keyed by cut-off feeds all
+    snapshots.  Output: one row per dimension row per cut-off, ``event_timestamp`` =
     cut-off.
     """
     cuts = sorted(as_datetime(a) for a in as_ofs)
@@ -83,10 +83,10 @@ def snapshot_marts(dim: DataFrame, fact: DataFrame, as_ofs: Sequence[dt.datetime
     ts = F.col("event_timestamp")
     tagged = (fact.filter(F.col("user_id").isNotNull() & ts.isNotNull())
               .withColumn("as_of", F.explode(F.filter(cut_array, lambda c: ts <= c))))
-    rollup = marts.activity_rollup(tagged, F.col("as_of"), days, by=("as_of", "user_id"))
+    features = marts.per_user_features(tagged, F.col("as_of"), days, by=("as_of", "user_id"))
     # One row per dimension row and cut-off, from the literal list of cut-offs.
     dim_by_cut = dim.select("user_id", "country", F.explode(cut_array).alias("as_of"))
-    out = marts.features_from_rollup(dim_by_cut, rollup, by=("as_of", "user_id"))
+    out = marts.mart_from_features(dim_by_cut, features, by=("as_of", "user_id"))
     return out.withColumnRenamed("as_of", "event_timestamp").select(
         "user_id", "country", "count_interactions_last_7_days", "count_clicks_last_7_days",
         "count_purchases_last_7_days", "favorite_category_last_7_days", "avg_daily_session_duration_minutes",

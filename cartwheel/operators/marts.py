@@ -6,11 +6,12 @@ Scale notes
   broadcast join only when the catalogue's measured size is under the broadcast
   threshold, and a sort-merge join otherwise; AQE splits skewed partitions (popular
   products, the null-key partition of events without a product).
-* Every per-user feature is derived from one compact rollup of the fact rows keyed by
-  ``(user_id, event_date, category)``.  The rollup is a single scan with map-side partial
-  aggregation, so a hot user (a crawler holding a large share of all rows) collapses to
-  at most days x categories rows per task before the shuffle.  The three consumers of
-  the rollup share its exchange, which Spark reuses instead of recomputing.
+* The feature mart computes every per-user feature in one pass: a grouping-sets
+  aggregate over ``(user, category)``, ``(user, day)`` and ``(user)`` with map-side
+  partial aggregation, so a hot user (a crawler holding a large share of all rows)
+  collapses to at most days + categories + 1 rows per task before the shuffle, followed
+  by one aggregate per user.  The single-purpose aggregates (recent counts, favourite,
+  daily spans) go through the ``(user, day, category)`` rollup.
 """
 
 from __future__ import annotations
@@ -143,16 +144,59 @@ def avg_session_duration(daily: DataFrame, cap_minutes: int = SESSION_CAP_MINUTE
         *by, mean_minutes_half_up("span_micros", "n_days").alias("avg_daily_session_duration_minutes"))
 
 
-def features_from_rollup(dim: DataFrame, rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Join the per-user aggregates of a rollup to the dimension rows, with defaults for inactive users.
+def per_user_features(fact: DataFrame, as_of: dt.datetime | str | Column, days: int = 7,
+                      by: Sequence[str] = ("user_id",), cap_minutes: int = SESSION_CAP_MINUTES) -> DataFrame:
+    """7-day counts, favourite category and capped session minutes per user, in one pass over the fact rows.
 
-    ``dim`` carries ``user_id``, ``country`` and every other key of ``by``.
+    One aggregate with grouping sets ``(user, category)``, ``(user, day)`` and ``(user)``
+    yields the per-category totals, the per-day spans and the per-user counts in a single
+    scan and shuffle; one more aggregate per user combines them.  (Three separate
+    aggregations would each scan the fact rows, since each prunes different columns.)
+    Only users with fact rows appear; ``as_of`` is a literal or a column among ``by``.
     """
+    if isinstance(as_of, Column):
+        since = as_of - F.make_dt_interval(F.lit(days))
+    else:
+        since = ts_literal(as_datetime(as_of) - dt.timedelta(days=days))
+    ts = F.col("event_timestamp")
+    recent = ts >= since
+    dated = fact.withColumn("event_date", F.to_date(ts))
+    keys = list(by)
+    sets = dated.groupingSets([keys + ["category"], keys + ["event_date"], keys], *keys, "category", "event_date")
+    grouped = sets.agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(recent).alias("n_recent"),
+        F.count_if(recent & (F.col("event_type") == "click")).alias("n_recent_clicks"),
+        F.count_if(recent & (F.col("event_type") == "purchase")).alias("n_recent_purchases"),
+        F.min(ts).alias("min_ts"),
+        F.max(ts).alias("max_ts"),
+    )
+    # grouping_id bits follow (*by, category, event_date): 1 = per category, 2 = per day, 3 = per user.
+    per_category, per_day, per_user = (F.col("_set") == 1), (F.col("_set") == 2), (F.col("_set") == 3)
+    cap = F.lit(cap_minutes * MICROS_PER_MINUTE).cast("bigint")
+    span = F.coalesce(F.least(span_micros(F.col("min_ts"), F.col("max_ts")), cap), cap)
+    best = F.min(F.when(per_category & F.col("category").isNotNull(),
+                        F.struct((-F.col("n_rows")).alias("neg_n"), F.col("category"))))
+    combined = grouped.groupBy(*keys).agg(
+        F.sum(F.when(per_user, F.col("n_recent"))).cast("bigint").alias("count_interactions_last_7_days"),
+        F.sum(F.when(per_user, F.col("n_recent_clicks"))).cast("bigint").alias("count_clicks_last_7_days"),
+        F.sum(F.when(per_user, F.col("n_recent_purchases"))).cast("bigint").alias("count_purchases_last_7_days"),
+        best.getField("category").alias("favorite_category_last_7_days"),
+        F.sum(F.when(per_day, span)).cast("bigint").alias("span_micros"),
+        F.count_if(per_day).alias("n_days"),
+    )
+    return combined.select(
+        *keys, "count_interactions_last_7_days", "count_clicks_last_7_days", "count_purchases_last_7_days",
+        "favorite_category_last_7_days",
+        mean_minutes_half_up("span_micros", "n_days").alias("avg_daily_session_duration_minutes"))
+
+
+def mart_from_features(dim: DataFrame, features: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Dimension rows joined to per-user features; counts default to 0 and minutes to 0.00."""
     keys = list(by)
     zero = F.lit(0).cast("bigint")
-    joined = (dim.join(recent_counts(rollup, by), keys, "left")
-              .join(favorite_category(rollup, by), keys, "left")
-              .join(avg_session_duration(daily_sessions(rollup, by), by=by), keys, "left"))
+    joined = dim.join(features, keys, "left")
     return joined.select(
         *[c for c in keys if c != "user_id"],
         "user_id",
@@ -171,6 +215,6 @@ def user_features_mart(dim: DataFrame, fact: DataFrame, as_of: dt.datetime | str
 
     Counts default to 0 and the duration to 0.00; ``event_timestamp`` is ``as_of``.
     """
-    rollup = activity_rollup(fact.filter(F.col("user_id").isNotNull()), as_of, days)
-    features = features_from_rollup(dim.select("user_id", "country"), rollup)
-    return features.withColumn("event_timestamp", ts_literal(as_datetime(as_of)))
+    features = per_user_features(fact.filter(F.col("user_id").isNotNull()), as_of, days)
+    mart = mart_from_features(dim.select("user_id", "country"), features)
+    return mart.withColumn("event_timestamp", ts_literal(as_datetime(as_of)))
