@@ -35,3 +35,15 @@ def test_metrics_by_hand(spark):
     assert row["recall"] == pytest.approx(0.416667, abs=1e-6)
     assert row["map"] == pytest.approx(0.314815, abs=1e-6)
     assert row["ndcg"] == pytest.approx(0.384787, abs=1e-6)
+
+
+def test_auc_by_hand(spark):
+    from cartwheel.operators.metrics import ranking_auc
+    # Five products; user A: list [1, 2, 3], test {1, 3}; user B: no list, test {4}.
+    recs = spark.createDataFrame([("A", 1, 1), ("A", 2, 2), ("A", 3, 3)], "user_id string, rank int, product_id bigint")
+    test = spark.createDataFrame([("A", 1), ("A", 3), ("B", 4)], "user_id string, product_id bigint")
+    row = ranking_auc(recs, test, n_items=5, k=3).first()
+    # A: pairs (test, non-test) = 2 x 3 = 6; ordered: product 2 below 1 -> 1; unlisted 4, 5 below both -> 4;
+    # total 5 / 6.  B: no list, 0.5.
+    assert row["n_users"] == 2
+    assert row["auc"] == pytest.approx((5 / 6 + 0.5) / 2)
