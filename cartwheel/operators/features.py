@@ -153,3 +153,27 @@ def point_in_time_join(requests: DataFrame, snapshots: DataFrame, request_time:
     return carried.select(*[F.col(f"_req.{c}").alias(c) for c in req_cols],
                           matched.getField("t").alias("snapshot_timestamp"),
                           *[matched.getField(n).alias(n) for n in feature_names])
+
+
+def snapshot_drift(snapshots: DataFrame, view: FeatureView = USER_FEATURES) -> DataFrame:
+    """Per entity, the change of each feature between its two newest snapshot times.
+
+    Rows written twice for one (entity, time) resolve to the one with the largest
+    feature values, as elsewhere.  Entities with a single snapshot time are left out.
+    Each step is a partial aggregate or a top-2 group limit, so an entity with a long
+    history never reaches one task whole.
+    """
+    key, ts = view.entity, view.timestamp_field
+    names = [n for n, _ in view.features]
+    rows = feature_rows(snapshots, view).filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    per_time = rows.groupBy(key, ts).agg(F.max(F.struct(*[F.col(n) for n in names])).alias("_v"))
+    w = Window.partitionBy(key).orderBy(F.col(ts).desc())
+    newest_two = per_time.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
+    pair = newest_two.groupBy(key).agg(
+        F.max(F.when(F.col("_rn") == 1, F.struct(F.col(ts).alias("t"), F.col("_v").alias("v")))).alias("_new"),
+        F.max(F.when(F.col("_rn") == 2, F.struct(F.col(ts).alias("t"), F.col("_v").alias("v")))).alias("_old"),
+    ).filter(F.col("_old").isNotNull())
+    deltas = [(F.col(f"_new.v.{n}").cast("double") - F.col(f"_old.v.{n}").cast("double")).alias(f"delta_{n}")
+              for n in names]
+    return pair.select(key, F.col("_new.t").alias("latest_timestamp"), F.col("_old.t").alias("previous_timestamp"),
+                       *deltas)

@@ -75,6 +75,24 @@ def _snapshot_sql(cut: dt.datetime) -> str:
 APPEND_FEATURE_SNAPSHOT_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_snapshot_sql(c)}) s" for c in SNAPSHOT_TIMES)
 
 
+FEATURE_SNAPSHOT_DRIFT_SQL = """
+WITH s AS (
+  SELECT user_id, event_timestamp AS t, count_interactions_last_7_days AS c1, count_clicks_last_7_days AS c2,
+         count_purchases_last_7_days AS c3, CAST(avg_daily_session_duration_minutes AS FLOAT) AS d,
+         row_number() OVER (PARTITION BY user_id, event_timestamp ORDER BY count_interactions_last_7_days DESC NULLS LAST,
+                            count_clicks_last_7_days DESC NULLS LAST, count_purchases_last_7_days DESC NULLS LAST,
+                            CAST(avg_daily_session_duration_minutes AS FLOAT) DESC NULLS LAST) AS dup
+  FROM feature_snapshots WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t DESC) AS rn FROM s WHERE dup = 1)
+SELECT a.user_id, a.t AS latest_timestamp, b.t AS previous_timestamp,
+       CAST(a.c1 AS DOUBLE) - CAST(b.c1 AS DOUBLE) AS delta_count_interactions_last_7_days,
+       CAST(a.c2 AS DOUBLE) - CAST(b.c2 AS DOUBLE) AS delta_count_clicks_last_7_days,
+       CAST(a.c3 AS DOUBLE) - CAST(b.c3 AS DOUBLE) AS delta_count_purchases_last_7_days,
+       CAST(a.d AS DOUBLE) - CAST(b.d AS DOUBLE) AS delta_avg_daily_session_duration_minutes
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.rn = 1 AND b.rn = 2
+"""
+
+
 def register_feature_view(spark: SparkSession, view: FE.FeatureView, source_table: str) -> DataFrame:
     """Record the view's declaration (entity, timestamp field, TTL, features) in ``features.feature_views``."""
     ensure_database(spark, FEATURES_DB)
@@ -113,6 +131,11 @@ def append_feature_snapshot(spark: SparkSession, data_dir: str,
     return table.filter(F.col("as_of_key").isin(keys)).drop("as_of_key")
 
 
+def feature_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, how each feature changed between the two newest snapshots of the offline store."""
+    return FE.snapshot_drift(raw(spark, data_dir, "feature_snapshots"))
+
+
 def point_in_time_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each serving request with the newest snapshot of its user at or before it, within 90 days."""
     return FE.point_in_time_join(raw(spark, data_dir, "rec_requests"), raw(spark, data_dir, "feature_snapshots"),

@@ -18,6 +18,7 @@ CASES = [
     (P.materialize_online_features, P.MATERIALIZE_ONLINE_FEATURES_SQL),
     (P.lookup_online_features, P.LOOKUP_ONLINE_FEATURES_SQL),
     (P.append_feature_snapshot, P.APPEND_FEATURE_SNAPSHOT_SQL),
+    (P.feature_snapshot_drift, P.FEATURE_SNAPSHOT_DRIFT_SQL),
 ]
 
 
