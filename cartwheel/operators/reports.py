@@ -47,6 +47,24 @@ def country_category_share(fact: DataFrame, stg_users: DataFrame) -> DataFrame:
                               (F.col("n_events") / total).cast("double").alias("share"))
 
 
+def country_category_conversion(fact: DataFrame, stg_users: DataFrame) -> DataFrame:
+    """Views, purchases and purchases per view for each (country, category).
+
+    Event types match exactly; rows without a country or a category are left out.  Fact
+    rows are counted per ``(user_id, category)`` first, and every user row of that id
+    contributes the counts, as a row-level join would.
+    """
+    et = F.col("event_type")
+    per_user = (fact.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull())
+                .groupBy("user_id", "category").agg(F.count_if(et == "view").alias("v"),
+                                                    F.count_if(et == "purchase").alias("p")))
+    users = stg_users.filter(F.col("country").isNotNull()).select("user_id", "country")
+    agg = per_user.join(users, "user_id").groupBy("country", "category").agg(
+        F.sum("v").cast("bigint").alias("views"), F.sum("p").cast("bigint").alias("purchases"))
+    rate = F.when(F.col("views") > 0, F.col("purchases").cast("double") / F.col("views").cast("double"))
+    return agg.withColumn("purchase_rate", rate)
+
+
 def event_funnel_by_category(fact: DataFrame) -> DataFrame:
     """View, click, cart and purchase rows per category (exact type match) and purchases per view."""
     et = F.col("event_type")

@@ -28,6 +28,18 @@ WITH c AS (
 SELECT country, category, n_events, n_events / sum(n_events) OVER (PARTITION BY country) AS share FROM c
 """
 
+COUNTRY_CATEGORY_CONVERSION_SQL = f"""
+SELECT u.country, f.category,
+       count(*) FILTER (WHERE f.event_type = 'view') AS views,
+       count(*) FILTER (WHERE f.event_type = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE f.event_type = 'view') > 0
+            THEN count(*) FILTER (WHERE f.event_type = 'purchase') / count(*) FILTER (WHERE f.event_type = 'view')
+       END AS purchase_rate
+FROM ({FACT_EVENTS_SQL}) f JOIN app_users u ON u.user_id = f.user_id
+WHERE u.country IS NOT NULL AND f.category IS NOT NULL
+GROUP BY u.country, f.category
+"""
+
 EVENT_FUNNEL_BY_CATEGORY_SQL = f"""
 SELECT category,
        count(*) FILTER (WHERE event_type = 'view') AS views,
@@ -168,6 +180,11 @@ def country_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.country_category_share(fact_rows(spark, data_dir), staged_users(spark, data_dir))
 
 
+def country_category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per view for each country and category."""
+    return R.country_category_conversion(fact_rows(spark, data_dir), staged_users(spark, data_dir))
+
+
 def event_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """View, click, cart and purchase counts per category with purchases per view."""
     return R.event_funnel_by_category(fact_rows(spark, data_dir))

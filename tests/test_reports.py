@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck_for, sf_dir
 CASES = [
     (P.popular_products, P.POPULAR_PRODUCTS_SQL),
     (P.country_category_share, P.COUNTRY_CATEGORY_SHARE_SQL),
+    (P.country_category_conversion, P.COUNTRY_CATEGORY_CONVERSION_SQL),
     (P.event_funnel_by_category, P.EVENT_FUNNEL_BY_CATEGORY_SQL),
     (P.daily_active_users, P.DAILY_ACTIVE_USERS_SQL),
     (P.order_revenue_by_category, P.ORDER_REVENUE_BY_CATEGORY_SQL),
