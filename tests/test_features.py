@@ -34,6 +34,7 @@ def _ts(s):
 
 
 def test_point_in_time_edges(spark):
+    # Snapshots and requests are made up for the test.
     snaps = spark.createDataFrame(
         [(1, _ts("2024-01-01 00:00:00"), 5), (1, _ts("2024-01-10 00:00:00"), None)],
         "user_id bigint, event_timestamp timestamp_ntz, count_clicks_last_7_days bigint",

@@ -20,6 +20,7 @@ def _ts(s):
 @pytest.fixture(scope="module")
 def edge_dir(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "mart_edges")
+    # Users, products and events below are made up for the test.
     users = [(1, "a", 30, "M", "Poland", dt.date(2023, 1, 1), False),
              (2, "b", 31, "F", "Germany", dt.date(2023, 1, 1), True),
              (3, "c", 32, "M", "Ukraine", dt.date(2023, 1, 1), False),

@@ -44,6 +44,7 @@ def test_no_finished_run_raises(spark):
 
 
 def test_newer_failed_run_is_ignored(spark):
+    # Run records made up for the test.
     rows = [("a" * 32, "reco-als", "FINISHED", "2024-01-01 00:00:00"),
             ("b" * 32, "reco-als", "FAILED", "2024-01-05 00:00:00"),
             ("c" * 32, "reco-als-dev", "FINISHED", "2024-01-06 00:00:00")]
