@@ -82,7 +82,7 @@ class Parser:
                 names[long] = mix(names[long] + length[long].astype(np.uint64))
             labels = _labels(symbols, np.flatnonzero(begins))
             cut = begins.copy()
-            cut[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+            cut[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:]) & ~begins[2:]
             start = np.flatnonzero(cut)
             names = symbols = self._sequences(names, start)
             begins = begins[start]

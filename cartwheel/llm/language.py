@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import tables
 
-SAMPLE_DOCUMENTS = 1200
-SAMPLE_CHARS = 400
+SAMPLE_DOCUMENTS = 500
+SAMPLE_CHARS = 1000
 PIECE_BYTES = 1024
 LEVEL = 3
 NARROW_MARGIN = 0.01
