@@ -51,7 +51,7 @@ def predict(docs: DataFrame, learned: dict[str, bytes], text: str = "text") -> D
     names = sorted(k for k, v in learned.items() if v)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = []
+        compressors, vocabulary = [], {name: set(learned[name].split()) for name in names}
         for name in names:
             raw = zstandard.ZstdCompressionDict(learned[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             raw.precompute_compress(level=LEVEL)
@@ -64,6 +64,8 @@ def predict(docs: DataFrame, learned: dict[str, bytes], text: str = "text") -> D
             words = _words(value)
             pieces = [words[i:i + PIECE_BYTES] for i in range(0, len(words), PIECE_BYTES)]
             sizes = sorted((sum(len(c.compress(p)) for p in pieces), name) for c, name in zip(compressors, names))
+            if len(sizes) > 1 and sizes[0][0] == sizes[1][0]:  # a few letters; words seen before decide
+                sizes.sort(key=lambda x: (x[0], -len(vocabulary[x[1]].intersection(words.split()))))
             weight = sum(2.0 ** max(sizes[0][0] - size, -1000) for size, _ in sizes)
             margin = (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else 1.0
             return sizes[0][1], 1 / weight, margin > NARROW_MARGIN
