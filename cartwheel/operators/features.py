@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import as_datetime, ts_literal
 from cartwheel.operators import marts
-from cartwheel.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, hot_key_salts, replicate_rows, salt_rows
 
 FEATURE_TTL = dt.timedelta(days=90)
 
@@ -116,43 +115,29 @@ def lookup_features(keys: DataFrame, online: DataFrame, view: FeatureView = USER
 
 
 def point_in_time_join(requests: DataFrame, snapshots: DataFrame, request_time: str,
-                       view: FeatureView = USER_FEATURES, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                       view: FeatureView = USER_FEATURES) -> DataFrame:
     """Attach to every request row the newest snapshot at or before its time and within the TTL.
 
-    Requests and snapshots are unioned and ordered per entity by time, snapshots before
-    requests at equal times; each request carries forward the last snapshot as one
-    struct, so a null feature is never filled from an older snapshot, and the TTL is
-    checked afterwards.  No pairs of requests and snapshots are formed.  Entities with
-    very many requests are salted: their requests spread over several window groups and
-    their (few) snapshots are copied into each.
+    Each snapshot is valid until the entity's next one or the end of the TTL, so a request
+    matches one snapshot at most, and the join never multiplies rows.  An entity's requests
+    are never gathered in one group: Spark may split a busy entity's side of the join.
+    Requests without an entity don't take part in it.
     """
     key, ts_field = view.entity, view.timestamp_field
-    feature_names = [n for n, _ in view.features]
+    names = [n for n, _ in view.features]
     snaps = feature_rows(snapshots, view).filter(F.col(key).isNotNull() & F.col(ts_field).isNotNull())
-    hot = hot_key_salts(requests, key, rows_per_task)
-    req_cols = requests.columns
-    left = salt_rows(requests, key, hot, spread_by=req_cols[0])
-    right = replicate_rows(snaps, key, hot)
-    snap_struct = F.struct(F.col(ts_field).alias("t"), *[F.col(n) for n in feature_names])
-    null_snap = F.lit(None).cast(right.select(snap_struct.alias("s")).schema["s"].dataType)
-    null_req = F.lit(None).cast(left.select(F.struct(*req_cols).alias("r")).schema["r"].dataType)
-    left_u = left.select(F.col(key).alias("_k"), SALT, F.col(request_time).alias("_time"), F.lit(1).alias("_kind"),
-                         F.struct(*req_cols).alias("_req"), null_snap.alias("_snap"))
-    right_u = right.select(F.col(key).alias("_k"), SALT, F.col(ts_field).alias("_time"), F.lit(0).alias("_kind"),
-                           null_req.alias("_req"), snap_struct.alias("_snap"))
-    both = left_u.unionByName(right_u)
-    # Snapshots sharing a time are ordered by their values, so the carried one is deterministic.
-    w = (Window.partitionBy("_k", SALT)
-         .orderBy(F.col("_time").asc_nulls_first(), F.col("_kind").asc(), F.col("_snap").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = both.withColumn("_last", F.last("_snap", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-    ttl_start = F.col("_time") - F.make_dt_interval(F.lit(view.ttl.days), F.lit(0), F.lit(0),
-                                                   F.lit(view.ttl.seconds))
-    fresh = F.col("_last").isNotNull() & F.col("_k").isNotNull() & (F.col("_last.t") >= ttl_start)
-    matched = F.when(fresh, F.col("_last"))
-    return carried.select(*[F.col(f"_req.{c}").alias(c) for c in req_cols],
-                          matched.getField("t").alias("snapshot_timestamp"),
-                          *[matched.getField(n).alias(n) for n in feature_names])
+    # Snapshots sharing a time resolve to the largest feature values, as in the online table.
+    versions = snaps.groupBy(F.col(key).alias("_k"), F.col(ts_field).alias("_from")).agg(F.max(F.struct(*names)).alias("_snap"))
+    versions = versions.withColumn("_next", F.lead("_from").over(Window.partitionBy("_k").orderBy("_from")))
+    ttl = F.make_dt_interval(F.lit(view.ttl.days), F.lit(0), F.lit(0), F.lit(view.ttl.seconds))
+    time = F.col(request_time)
+    valid = ((F.col(key) == F.col("_k")) & (time >= F.col("_from")) & (time <= F.col("_from") + ttl)
+             & (F.col("_next").isNull() | (time < F.col("_next"))))
+    found = [F.col("_from").alias("snapshot_timestamp"), *[F.col("_snap")[n].alias(n) for n in names]]
+    known = requests.filter(F.col(key).isNotNull()).join(versions, valid, "left").select(*requests.columns, *found)
+    types = {f.name: f.dataType for f in known.schema.fields}
+    nothing = [F.lit(None).cast(types[n]).alias(n) for n in ("snapshot_timestamp", *names)]
+    return known.unionByName(requests.filter(F.col(key).isNull()).select(*requests.columns, *nothing))
 
 
 def snapshot_drift(snapshots: DataFrame, view: FeatureView = USER_FEATURES) -> DataFrame:

@@ -59,7 +59,7 @@ SELECT product_id, reason FROM r WHERE reason IS NOT NULL
 
 def _split(tagged: DataFrame, clean_name: str, quarantine_name: str) -> dict[str, DataFrame]:
     return publish_split(Q.with_outcome(tagged), QUALITY_DB, "outcome",
-                         {"clean": clean_name, "quarantined": quarantine_name})
+                         {"clean": clean_name, "quarantined": quarantine_name}, without={"clean": ["reason"]})
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORTING_TIME) -> DataFrame:

@@ -27,6 +27,23 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def point_to(df: DataFrame, database: str, name: str, location: str) -> None:
+    """Make ``database.name`` the files at ``location``, which have the columns of ``df``.
+
+    An existing table with the same columns switches in one catalog step, so it is never
+    missing.  Only a change of columns replaces the table itself.
+    """
+    spark, qualified = df.sparkSession, f"`{database}`.`{name}`"
+    columns = lambda frame: [(f.name, f.dataType) for f in frame.schema.fields]
+    if table_exists(spark, f"{database}.{name}"):
+        if columns(spark.table(qualified)) == columns(df):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(qualified)
+            return
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet", schema=df.schema)
+
+
 def publish_table(df: DataFrame, database: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``database.name`` and switch the catalog to it.
 
@@ -41,11 +58,13 @@ def publish_table(df: DataFrame, database: str, name: str, partition_by: list[st
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
     qualified = f"`{database}`.`{name}`"
+    if not partition_by:
+        point_to(df, database, name, location)
+        return spark.table(qualified)
     if table_exists(spark, f"{database}.{name}"):
         spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {qualified}")
+    spark.sql(f"MSCK REPAIR TABLE {qualified}")
     return spark.table(qualified)
 
 
@@ -53,12 +72,14 @@ def read_published(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`")
 
 
-def publish_split(df: DataFrame, database: str, split_col: str, tables: dict[str, str]) -> dict[str, DataFrame]:
+def publish_split(df: DataFrame, database: str, split_col: str, tables: dict[str, str],
+                  without: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Write ``df`` once, partitioned by ``split_col``, and publish each value's folder as a table.
 
     ``tables`` maps a value of ``split_col`` (a short, path-safe word) to a table name.
     One pass over the input produces every table, e.g. clean and quarantined rows.
-    A value without rows still gets an empty table with the full schema.
+    A value without rows still gets an empty table with the full schema.  ``without`` names
+    columns that a value's table does not have.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
@@ -72,9 +93,7 @@ def publish_split(df: DataFrame, database: str, split_col: str, tables: dict[str
         fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(jvm_path):
             spark.createDataFrame([], payload_schema).write.mode("errorifexists").parquet(folder)
-        if table_exists(spark, f"{database}.{name}"):
-            spark.sql(f"DROP TABLE `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=payload_schema)
+        point_to(df.drop(split_col, *(without or {}).get(value, [])), database, name, folder)
         out[value] = spark.table(f"`{database}`.`{name}`")
     return out
 

@@ -47,8 +47,7 @@ def test_point_in_time_edges(spark):
          (5, 1, _ts("2024-04-09 00:00:01")), (6, 2, _ts("2024-01-11 00:00:00")),
          (6, 2, _ts("2024-01-11 00:00:00")), (7, None, _ts("2024-01-11 00:00:00"))],
         "request_id bigint, user_id bigint, requested_at timestamp_ntz")
-    # A tiny task size forces user 1 onto several salted groups.
-    out = FE.point_in_time_join(requests, snaps, "requested_at", rows_per_task=1)
+    out = FE.point_in_time_join(requests, snaps, "requested_at")
     got = sorted((r["request_id"], r["snapshot_timestamp"], r["count_clicks_last_7_days"]) for r in out.collect())
     assert got == [
         (1, None, None),

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.plans import interactions as PI
 from cartwheel.plans import io as P
 from cartwheel.plans import transform as T
 from cartwheel.plans.common import raw
+from cartwheel.sources import catalog
 from cartwheel.sources.catalog import publish_table
+from cartwheel.sources.files import csv_scan, csv_sink
 from cartwheel.sources.ingest import ingest_raw
+from cartwheel.sources.tables import RAW_SOURCE_TABLES
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
 
@@ -84,3 +90,40 @@ def test_upsert_is_idempotent_and_split_insensitive(spark):
     P.merge_into("split_target", halves[1], "event_id", ["received_at"])
     split = P.merge_into("split_target", halves[0], "event_id", ["received_at"])
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, snapshot), key=str)
+
+
+def test_csv_of_other_tools(spark, scratch_dir):
+    # Made-up rows: gaps turn whole numbers into 31.0, and times may lack a fraction.
+    path = f"{scratch_dir}/app_users_{uuid.uuid4().hex}.csv"
+    with open(path, "w") as f:
+        f.write('id,name,at\n31.0,"",2024-01-05 10:00:00\n,,2024-01-05 10:00:00.123456\n9007199254740993,"a ""b""\nc",\n')
+    got = csv_scan(spark, path, StructType.fromDDL("id bigint, name string, at timestamp_ntz"))
+    assert [tuple(r) for r in got.collect()] == [
+        (31, "", dt.datetime(2024, 1, 5, 10)), (None, None, dt.datetime(2024, 1, 5, 10, 0, 0, 123456)), (9007199254740993, 'a "b"\nc', None)]
+    csv_sink(got, path + ".again")
+    again = csv_scan(spark, path + ".again", got.schema)
+    assert again.exceptAll(got).isEmpty() and got.exceptAll(again).isEmpty()
+
+
+def test_raw_tables_load_from_csv(spark, scratch_dir):
+    data_dir, folder = sf_dir("odd"), f"{scratch_dir}/{uuid.uuid4().hex}"
+    for name in RAW_SOURCE_TABLES:
+        csv_sink(raw(spark, data_dir, name), f"{folder}/{name}.csv")
+    report = ingest_raw(spark, folder, fmt="csv", database="raw_csv").collect()
+    assert {r["status"] for r in report} == {"loaded"}
+    for name in RAW_SOURCE_TABLES:
+        given, loaded = raw(spark, data_dir, name), spark.table(f"raw_csv.{name}")
+        assert given.exceptAll(loaded).isEmpty() and loaded.count() == given.count()
+
+
+def test_a_table_is_never_missing_while_it_is_replaced(spark, monkeypatch):
+    publish_table(spark.range(3), "clean", "switched")
+    monkeypatch.setattr(catalog, "point_to", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        publish_table(spark.range(5), "clean", "switched")
+    assert spark.table("clean.switched").count() == 3
+    monkeypatch.undo()
+    statements = []
+    monkeypatch.setattr(type(spark), "sql", lambda self, q, *a, _sql=type(spark).sql, **k: statements.append(q) or _sql(self, q, *a, **k))
+    assert publish_table(spark.range(5), "clean", "switched").count() == 5
+    assert not any(q.startswith("DROP") for q in statements)

@@ -53,3 +53,13 @@ def test_newer_failed_run_is_ignored(spark):
             .withColumn("factors", F.lit(64)).withColumn("regularization", F.lit(0.1))
             .withColumn("iterations", F.lit(20)).withColumn("artifact_uri", F.lit("x")))
     assert latest_finished_run(runs).first()["run_id"] == "a" * 32
+
+
+def test_clean_tables_hold_the_passing_rows_unchanged(spark):
+    data_dir = sf_dir("odd")
+    for job, name, source in ((Q.quarantine_bad_events, "events", "user_events"), (Q.quarantine_bad_users, "users", "app_users"),
+                              (Q.quarantine_bad_products, "products", "products")):
+        job(spark, data_dir)
+        clean, rest, given = spark.table(f"quality.clean_{name}"), spark.table(f"quality.quarantined_{name}"), raw(spark, data_dir, source)
+        assert clean.columns == given.columns and "reason" in rest.columns
+        assert clean.exceptAll(given).isEmpty() and clean.count() > rest.count()
