@@ -123,6 +123,23 @@ def favorite_category(rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> Da
     return per_category.groupBy(*by).agg(best.getField("category").alias("favorite_category_last_7_days"))
 
 
+def recent_favorite_category(fact: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Per user, the most frequent category since ``days`` before ``as_of`` and over all history.
+
+    Both come from one count per user and category; ties go to the smallest category.
+    """
+    recent = F.col("event_timestamp") >= ts_literal(as_of - dt.timedelta(days=days))
+    counts = fact.filter(F.col("user_id").isNotNull()).groupBy("user_id", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(recent).alias("n_recent"))
+
+    def favorite(n: str):
+        ranked = F.struct((-F.col(n)).alias("neg_n"), F.col("category"))
+        return F.min(F.when(F.col("category").isNotNull() & (F.col(n) > 0), ranked)).getField("category")
+
+    return counts.groupBy("user_id").agg(favorite("n_recent").alias("recent_favorite_category"),
+                                         favorite("n").alias("favorite_category_last_7_days"))
+
+
 def daily_sessions(rollup: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """First and last event time per user and calendar day (null dates form one group)."""
     return rollup.groupBy(*by, "event_date").agg(F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))

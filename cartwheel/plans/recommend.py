@@ -84,6 +84,18 @@ RECOMMEND_UNSEEN_TOP10_SQL = _affinity_sql(
     f"SELECT user_id, product_id, interaction_strength AS strength FROM ({INTERACTION_STRENGTH_SQL}) s")
 RANKING_METRICS_AT_10_SQL = _metrics_sql(_affinity_sql(_TRAIN), _TEST)
 POPULARITY_BASELINE_METRICS_SQL = _metrics_sql(_popularity_sql(_TRAIN), _TEST)
+POPULARITY_AUC_AT_10_SQL = f"""
+WITH r AS ({_popularity_sql(_TRAIN)}), t AS ({_TEST}), p AS (SELECT DISTINCT product_id FROM ({_STRENGTH_CELLS}) z),
+pairs AS (
+  SELECT t.user_id, coalesce(a.rank, 11) AS hit, coalesce(b.rank, 11) AS miss
+  FROM t CROSS JOIN p
+  LEFT JOIN t AS own ON own.user_id = t.user_id AND own.product_id = p.product_id
+  LEFT JOIN r AS a ON a.user_id = t.user_id AND a.product_id = t.product_id
+  LEFT JOIN r AS b ON b.user_id = t.user_id AND b.product_id = p.product_id
+  WHERE own.product_id IS NULL),
+u AS (SELECT user_id, avg(CASE WHEN hit < miss THEN 1.0 WHEN hit > miss THEN 0.0 ELSE 0.5 END) AS auc FROM pairs GROUP BY user_id)
+SELECT count(*) AS n_users, avg(auc) AS auc FROM u
+"""
 
 
 def split_cells(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
@@ -122,3 +134,11 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     train = cells.filter("in_train").drop("in_train")
     test = cells.filter(~F.col("in_train")).select("user_id", "product_id")
     return M.ranking_metrics(RC.popularity_top_n(train, 10, for_users=test), test, 10)
+
+
+def popularity_auc_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out AUC at 10 of the most-popular baseline."""
+    cells = split_cells(spark, data_dir)
+    test = cells.filter(~F.col("in_train")).select("user_id", "product_id")
+    recs = RC.popularity_top_n(cells.filter("in_train").drop("in_train"), 10, for_users=test)
+    return M.ranking_auc(recs, test, cells.select("product_id").distinct().count(), 10)

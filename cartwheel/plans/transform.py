@@ -132,6 +132,11 @@ LEFT JOIN sess s ON s.user_id = d.user_id
 
 RECENT_EVENT_COUNTS_SQL = recent_event_counts_sql(FACT_EVENTS_SQL, "2024-01-24 00:00:00")
 FAVORITE_CATEGORY_SQL = favorite_category_sql(FACT_EVENTS_SQL)
+RECENT_FAVORITE_CATEGORY_SQL = f"""
+SELECT a.user_id, r.favorite_category_last_7_days AS recent_favorite_category, a.favorite_category_last_7_days
+FROM ({FAVORITE_CATEGORY_SQL}) a LEFT JOIN ({favorite_category_sql(
+    f"SELECT * FROM ({FACT_EVENTS_SQL}) x WHERE event_timestamp >= TIMESTAMP '2024-01-24 00:00:00'")}) r ON r.user_id = a.user_id
+"""
 DAILY_ACTIVITY_SPANS_SQL = daily_activity_spans_sql(FACT_EVENTS_SQL)
 AVG_DAILY_SESSION_MINUTES_SQL = avg_daily_session_minutes_sql(FACT_EVENTS_SQL)
 USER_FEATURES_MART_SQL = user_features_mart_sql(FACT_EVENTS_SQL, "2024-01-31 00:00:00", "2024-01-24 00:00:00")
@@ -206,6 +211,12 @@ def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.favorite_category(rollup)
 
 
+def recent_favorite_category(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORTING_TIME) -> DataFrame:
+    """Each user's most frequent product category in the seven days before ``as_of`` and later,
+    beside the one over all history."""
+    return marts.recent_favorite_category(fact_rows(spark, data_dir), as_of)
+
+
 def daily_activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last event time per user and calendar day."""
     return marts.daily_sessions(_rollup(spark, data_dir, REPORTING_TIME))

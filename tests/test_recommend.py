@@ -22,6 +22,11 @@ def test_matches_brute_force_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, data_dir), duck_for(data_dir), sql)
 
 
+def test_auc_equals_that_of_all_pairs(spark):
+    data_dir = sf_dir("odd")
+    assert_same_rows(P.popularity_auc_at_10(spark, data_dir), duck_for(data_dir), P.POPULARITY_AUC_AT_10_SQL)
+
+
 def test_metrics_by_hand(spark):
     recs = spark.createDataFrame(
         [("A", r, p) for r, p in enumerate([1, 2, 3], 1)] + [("B", r, p) for r, p in enumerate([4, 5, 6], 1)]

@@ -17,6 +17,7 @@ CASES = [
     (T.user_activity_summary, T.USER_ACTIVITY_SUMMARY_SQL),
     (T.recent_event_counts, T.RECENT_EVENT_COUNTS_SQL),
     (T.favorite_category, T.FAVORITE_CATEGORY_SQL),
+    (T.recent_favorite_category, T.RECENT_FAVORITE_CATEGORY_SQL),
     (T.daily_activity_spans, T.DAILY_ACTIVITY_SPANS_SQL),
     (T.avg_daily_session_minutes, T.AVG_DAILY_SESSION_MINUTES_SQL),
     (T.build_user_features_mart, T.USER_FEATURES_MART_SQL),
