@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import as_datetime, ts_literal
+from cartwheel.functions.columns import as_datetime, mean_minutes_half_up, span_micros, ts_literal
 from cartwheel.operators import marts
 
 FEATURE_TTL = dt.timedelta(days=90)
@@ -162,3 +162,68 @@ def snapshot_drift(snapshots: DataFrame, view: FeatureView = USER_FEATURES) -> D
               for n in names]
     return pair.select(key, F.col("_new.t").alias("latest_timestamp"), F.col("_old.t").alias("previous_timestamp"),
                        *deltas)
+
+
+def features_at(fact: DataFrame, requests: DataFrame, request_time: str, days: int = 7,
+                cap_minutes: int = marts.SESSION_CAP_MINUTES) -> DataFrame:
+    """Features of each distinct user and request time, from the events up to that time.
+
+    Events are reduced to one row for each user and time.  Running totals within a day, added to
+    the totals of the days before, then give the state at any time: no request is paired with
+    its user's events, and no window is longer than one user's day or list of days.  The events
+    before the ``days``-long period are subtracted in the same way.  Events and requests without
+    a user or time take no part.  Output: ``user_id``, the request time, ``rebuilt_interactions``,
+    ``rebuilt_clicks``, ``rebuilt_purchases``, ``rebuilt_duration_minutes``.
+    """
+    before, event, until = 0, 1, 2
+    zero = F.lit(0).cast("bigint")
+    ts = F.col("event_timestamp")
+    moments = fact.filter(F.col("user_id").isNotNull() & ts.isNotNull()).groupBy("user_id", ts.alias("time")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_type") == "click").alias("clicks"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"))
+    asked = requests.filter(F.col("user_id").isNotNull() & F.col(request_time).isNotNull()).select("user_id", request_time).distinct()
+    probes = asked.select("user_id", F.col(request_time).alias("asked"), F.explode(F.array(
+        F.struct((F.col(request_time) - F.make_dt_interval(F.lit(days))).alias("time"), F.lit(before).alias("kind")),
+        F.struct(F.col(request_time).alias("time"), F.lit(until).alias("kind")))).alias("p"))
+    none = F.lit(None).cast("timestamp_ntz")
+    rows = moments.select("user_id", F.to_date("time").alias("day"), "time", F.lit(event).alias("kind"), none.alias("asked"),
+                          "n", "clicks", "purchases").unionByName(
+        probes.select("user_id", F.to_date("p.time").alias("day"), "p.time", "p.kind", "asked",
+                      zero.alias("n"), zero.alias("clicks"), zero.alias("purchases")))
+    counts = ("n", "clicks", "purchases")
+    event_time = F.when(F.col("kind") == event, F.col("time"))
+    cap = F.lit(cap_minutes * marts.MICROS_PER_MINUTE).cast("bigint")
+
+    def span(first: str, last: str):
+        return F.when(F.col(first).isNotNull(), F.least(span_micros(F.col(first), F.col(last)), cap)).otherwise(zero)
+
+    in_day = Window.partitionBy("user_id", "day").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.select("user_id", "day", "kind", "asked", *[F.sum(c).over(in_day).alias(c) for c in counts],
+                          F.min(event_time).over(in_day).alias("first"), F.max(event_time).over(in_day).alias("last"))
+    totals = rows.groupBy("user_id", "day").agg(*[F.sum(c).alias(c) for c in counts], F.min(event_time).alias("first"),
+                                                F.max(event_time).alias("last"))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    history = totals.select("user_id", "day", *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"past_{c}") for c in counts],
+                            F.coalesce(F.sum(span("first", "last")).over(earlier), zero).alias("past_micros"),
+                            F.count("first").over(earlier).alias("past_days"))
+    state = running.filter(F.col("kind") != event).join(history, ["user_id", "day"])
+    sign, now = F.when(F.col("kind") == until, 1).otherwise(-1), F.col("kind") == until
+    result = state.groupBy("user_id", F.col("asked").alias(request_time)).agg(
+        *[F.sum(sign * (F.col(c) + F.col(f"past_{c}"))).alias(c) for c in counts],
+        F.max(F.when(now, F.col("past_micros") + span("first", "last"))).alias("micros"),
+        F.max(F.when(now, F.col("past_days") + F.col("first").isNotNull().cast("bigint"))).alias("active"))
+    return result.withColumn("active", F.greatest("active", F.lit(1).cast("bigint"))).select(
+        "user_id", request_time, F.col("n").alias("rebuilt_interactions"), F.col("clicks").alias("rebuilt_clicks"),
+        F.col("purchases").alias("rebuilt_purchases"), mean_minutes_half_up("micros", "active").alias("rebuilt_duration_minutes"))
+
+
+def compare_with_rebuilt(stored: DataFrame, rebuilt: DataFrame, request_time: str) -> DataFrame:
+    """Requests with their stored features, the age of these in seconds, and the ``rebuilt`` ones."""
+    age = span_micros(F.col("snapshot_timestamp"), F.col(request_time)) / F.lit(1e6)
+    return stored.join(rebuilt, ["user_id", request_time], "left").select(
+        "request_id", "user_id", request_time, "snapshot_timestamp", age.alias("snapshot_age_seconds"),
+        F.col("count_interactions_last_7_days").alias("stored_interactions"),
+        F.col("count_clicks_last_7_days").alias("stored_clicks"),
+        F.col("count_purchases_last_7_days").alias("stored_purchases"),
+        F.col("avg_daily_session_duration_minutes").alias("stored_duration_minutes"),
+        "rebuilt_interactions", "rebuilt_clicks", "rebuilt_purchases", "rebuilt_duration_minutes")
