@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,23 @@ def ingest_raw(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = R
         publish_table(df, database, name)
         report.append((name, "loaded", int(observed.get["rows"])))
     return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
+
+
+def column_report(spark: SparkSession, tables: tuple[str, ...] = RAW_SOURCE_TABLES, database: str = RAW_DB) -> DataFrame:
+    """Rows and nulls of every column of stored tables: ``table_name, column_name, row_count, null_count``."""
+    reports = []
+    for name in tables:
+        table = spark.table(f"`{database}`.`{name}`")
+        counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                                    F.count_if(F.col(c).isNull()).alias("null_count")) for c in table.columns])
+        reports.append(table.agg(counts.alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def load_csv_exports(spark: SparkSession, folder: str, database: str = RAW_DB) -> DataFrame:
+    """Replace the raw tables by the CSV exports ``<table>.csv`` in ``folder``; report rows and nulls per column."""
+    report = ingest_raw(spark, folder, fmt="csv", database=database)
+    loaded = tuple(r["table_name"] for r in report.collect() if r["status"] == "loaded")
+    if not loaded:
+        raise FileNotFoundError(f"no CSV exports in {folder}")
+    return column_report(spark, loaded, database)

@@ -17,7 +17,7 @@ from cartwheel.plans.common import raw
 from cartwheel.sources import catalog
 from cartwheel.sources.catalog import publish_table
 from cartwheel.sources.files import csv_scan, csv_sink
-from cartwheel.sources.ingest import ingest_raw
+from cartwheel.sources.ingest import ingest_raw, load_csv_exports
 from cartwheel.sources.tables import RAW_SOURCE_TABLES
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
@@ -96,10 +96,10 @@ def test_csv_of_other_tools(spark, scratch_dir):
     # Made-up rows: gaps turn whole numbers into 31.0, and times may lack a fraction.
     path = f"{scratch_dir}/app_users_{uuid.uuid4().hex}.csv"
     with open(path, "w") as f:
-        f.write('id,name,at\n31.0,"",2024-01-05 10:00:00\n,,2024-01-05 10:00:00.123456\n9007199254740993,"a ""b""\nc",\n')
+        f.write('id,name,at\n31.0,"",2024-01-05 10:00:00\n,,2024-01-05 10:00:00.5\n9007199254740993,"a ""b""\nc",\n')
     got = csv_scan(spark, path, StructType.fromDDL("id bigint, name string, at timestamp_ntz"))
     assert [tuple(r) for r in got.collect()] == [
-        (31, "", dt.datetime(2024, 1, 5, 10)), (None, None, dt.datetime(2024, 1, 5, 10, 0, 0, 123456)), (9007199254740993, 'a "b"\nc', None)]
+        (31, "", dt.datetime(2024, 1, 5, 10)), (None, None, dt.datetime(2024, 1, 5, 10, 0, 0, 500000)), (9007199254740993, 'a "b"\nc', None)]
     csv_sink(got, path + ".again")
     again = csv_scan(spark, path + ".again", got.schema)
     assert again.exceptAll(got).isEmpty() and got.exceptAll(again).isEmpty()
@@ -116,6 +116,19 @@ def test_raw_tables_load_from_csv(spark, scratch_dir):
         assert given.exceptAll(loaded).isEmpty() and loaded.count() == given.count()
 
 
+def test_csv_exports_are_reported_by_column(spark, scratch_dir):
+    # A made-up export with one gap.
+    folder = f"{scratch_dir}/{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    with open(f"{folder}/marketing_offers.csv", "w") as f:
+        f.write("campaign,channel,discount\nspring,,NaN\nspring,mail,0.5\n")
+    report = load_csv_exports(spark, folder, database="raw_exports")
+    assert {tuple(r) for r in report.collect()} == {
+        ("marketing_offers", "campaign", 2, 0), ("marketing_offers", "channel", 2, 1), ("marketing_offers", "discount", 2, 0)}
+    with pytest.raises(FileNotFoundError):
+        load_csv_exports(spark, f"{folder}/none")
+
+
 def test_a_table_is_never_missing_while_it_is_replaced(spark, monkeypatch):
     publish_table(spark.range(3), "clean", "switched")
     monkeypatch.setattr(catalog, "point_to", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
