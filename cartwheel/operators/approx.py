@@ -4,26 +4,17 @@
   in their compact list mode for small groups and switch to a fixed-size dense sketch
   for large ones, so many small groups cost little memory.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary).
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most ``k`` counters,
-  whose counts undercount by at most ``rows / (k + 1)``; summaries add up across
-  partitions with the same total bound, so only ``partitions x k`` rows are shuffled
-  instead of a full count per key.
+* Heavy hitters use Spark's frequent-items sketch: each task keeps a bounded number of counters,
+  so no full count per key is shuffled.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-partition summaries below run in Python workers; shipping this module by value lets
-# them run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DISTINCT_LG_K = 12
 DAILY_LG_K = 14
 QUANTILE_ACCURACY = 10000
@@ -44,44 +35,15 @@ def approx_quantiles(df: DataFrame, group_col: str, value_col: str, quantiles=(0
     return agg.select(group_col, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            total += len(b)
-            counts = counts.add(b[col].value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        keys = pd.array(list(counts.index) + [None], dtype="Int64")
-        yield pd.DataFrame({"key": keys, "count": list(counts.astype("int64")) + [total]})
-
-    return summarize
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Subtract the (k+1)-th largest count from all counters and drop those at or below zero."""
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - threshold
-    return reduced[reduced > 0]
-
-
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, k: int = 2000,
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, k: int = 10000,
                   alias: str = "approx_events") -> DataFrame:
     """Keys occurring in at least ``support`` of the non-null rows, with estimated counts.
 
-    Estimates undercount by at most ``N / (k + 1)``.  Keys are reported when their
-    estimate reaches ``0.75 * support * N``: every key with a true share of at least
-    ``support`` is returned and no key below ``support / 2`` is, as long as
-    ``1 / (k + 1) < support / 4``.
+    One pass counts the rows and keeps ``k`` counters, whose error is a few times ``1 / k`` of
+    the rows.  Keys are reported when their estimate reaches ``0.75 * support`` of the rows:
+    every key with a true share of at least ``support`` is returned and no key below
+    ``support / 2`` is, as long as that error is below ``support / 4``.
     """
-    rows = df.select(F.col(col).cast("bigint").alias(col)).where(F.col(col).isNotNull())
-    summaries = rows.mapInPandas(_misra_gries(col, k), "key bigint, count bigint")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("n"))
-    total = merged.filter(F.col("key").isNull()).agg(F.sum("n")).scalar()
-    keys = merged.filter(F.col("key").isNotNull())
-    return keys.filter(F.col("n") >= F.lit(0.75 * support) * total).select(
-        F.col("key").alias(col), F.col("n").cast("bigint").alias(alias))
+    found = df.agg(F.expr(f"approx_top_k(`{col}`, {math.ceil(2 / support)}, {k})").alias("top"), F.count(col).alias("rows"))
+    return found.select("rows", F.inline("top")).filter(F.col("item").isNotNull() & (F.col("count") >= 0.75 * support * F.col("rows"))).select(
+        F.col("item").alias(col), F.col("count").alias(alias))

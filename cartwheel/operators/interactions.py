@@ -21,10 +21,16 @@ def valid_interactions(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def interaction_strength(fact: DataFrame) -> DataFrame:
-    """Number of fact rows per ``(user_id, product_id)``; every event type weighs 1."""
-    return valid_interactions(fact).groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("interaction_strength"))
+def interaction_strength(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Number of fact rows per ``(user_id, product_id)``; every event type weighs 1.
+
+    Events are counted before they meet the catalogue.  A product that it lists several times
+    has as many fact rows for each event, one that it doesn't list has one.
+    """
+    counts = valid_interactions(events).groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("_events"))
+    listed = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_listed"))
+    strength = F.col("_events") * F.coalesce("_listed", F.lit(1).cast("bigint"))
+    return counts.join(listed, "product_id", "left").select("user_id", "product_id", strength.alias("interaction_strength"))
 
 
 def interaction_stats(strengths: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import materialize
+
 BUCKET = "_nb_bucket"
 QUANTILE_ACCURACY = 10000
 
@@ -51,8 +53,10 @@ def sequence_numbers(df: DataFrame, order_col: str, out_col: str, *, partition_c
                      tiebreak_cols: Sequence[str] = (), start: int = 0, buckets: int | None = None) -> DataFrame:
     """Add ``out_col``: start, start+1, ... in ``order_col`` order within each partition group.
 
-    Rows equal in ``order_col`` take consecutive numbers, ordered by ``tiebreak_cols``.
+    Rows equal in ``order_col`` take consecutive numbers, ordered by ``tiebreak_cols``.  The
+    rows are stored first, as finding the ranges, numbering and counting each read them.
     """
+    df = materialize(df)
     buckets = buckets or default_buckets(df)
     bounds = range_boundaries(df, order_col, buckets)
     keys = list(partition_cols) + [BUCKET]

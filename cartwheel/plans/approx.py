@@ -29,5 +29,5 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with at least 1% of all events, from Misra-Gries summaries."""
-    return AP.heavy_hitters(raw(spark, data_dir, "user_events"), "product_id", support=0.01, k=2000)
+    """Products with at least 1% of all events, from a frequent-items sketch."""
+    return AP.heavy_hitters(raw(spark, data_dir, "user_events"), "product_id", support=0.01)

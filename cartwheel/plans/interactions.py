@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import interactions as I
 from cartwheel.operators.ranking import exclude_seen, rows_of_users, top_n
-from cartwheel.plans.common import fact_rows, raw
+from cartwheel.plans.common import fact_rows, raw, staged_events, staged_products
 from cartwheel.plans.transform import FACT_EVENTS_SQL
+from cartwheel.session import materialize
 
 VALID_INTERACTIONS_SQL = f"""
 SELECT * FROM ({FACT_EVENTS_SQL}) f WHERE user_id IS NOT NULL AND product_id IS NOT NULL
@@ -75,7 +76,7 @@ WHERE s.user_id IN (SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL)
 
 
 def strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.interaction_strength(fact_rows(spark, data_dir))
+    return I.interaction_strength(staged_events(spark, data_dir), staged_products(spark, data_dir))
 
 
 def valid_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +105,8 @@ def encode_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cells with ids and codes, plus both dictionaries."""
-    s = strengths(spark, data_dir)
+    """Cells with ids and codes, plus both dictionaries; the strengths behind them are stored once."""
+    s = materialize(strengths(spark, data_dir))
     users, products = I.user_dictionary(s), I.product_dictionary(s)
     return I.interaction_cells(s, users, products), users, products
 

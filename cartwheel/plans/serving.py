@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import serving as S
-from cartwheel.operators.interactions import user_dictionary
-from cartwheel.plans.common import raw
+from cartwheel.operators.interactions import valid_interactions
+from cartwheel.plans.common import raw, staged_events
 from cartwheel.plans.interactions import ENCODE_USER_IDS_SQL, INTERACTION_STRENGTH_SQL, strengths
+from cartwheel.session import materialize
 
 SELECT_SERVING_RUN_SQL = """
 SELECT run_id, start_time, factors, regularization, iterations, artifact_uri FROM training_runs
@@ -43,12 +44,12 @@ def select_serving_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single sentinel row for each requested user without a user code."""
-    known = user_dictionary(strengths(spark, data_dir))
+    known = valid_interactions(staged_events(spark, data_dir))
     return S.sentinel_fallback(S.unknown_users(raw(spark, data_dir, "rec_requests"), known))
 
 
 def cold_start_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular products for each requested user without a user code."""
-    s = strengths(spark, data_dir)
-    unknown = S.unknown_users(raw(spark, data_dir, "rec_requests"), user_dictionary(s))
+    s = materialize(strengths(spark, data_dir))
+    unknown = S.unknown_users(raw(spark, data_dir, "rec_requests"), s)
     return S.popular_fallback(unknown, s, 10)

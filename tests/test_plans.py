@@ -48,3 +48,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(timestamp)" in plan
     assert "ReadSchema: struct<timestamp:timestamp_ntz,received_at:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("job", [interactions.interaction_matrix, interactions.split_train_test_cells,
+                                 interactions.decode_product_codes], ids=lambda j: j.__name__)
+def test_matrix_is_built_from_stored_strengths(spark, job):
+    assert "user_events.parquet" not in _plan(job(spark, sf_dir("sf0.001")))
+
+
+def test_events_are_counted_before_they_meet_the_catalogue(spark):
+    plan = _plan(interactions.interaction_strength(spark, sf_dir("sf0.001")))
+    assert plan.count("user_events.parquet") == 1
+    # The plan lists a join before its inputs.
+    assert plan.index("Join") < plan.index("HashAggregate(keys=[user_id")
