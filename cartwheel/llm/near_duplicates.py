@@ -11,8 +11,10 @@ least ``threshold``; a group is all that links connect.
    sketch and dealt out by range, so a band value that very many documents share spreads over
    tasks.  Each document keeps the best few of its neighbours, rated by the likelihood of both
    sketches and both set sizes.  Never are all pairs of a group written out.
-4. Candidates are confirmed on the full sets: first each document's best ones, then all others
-   that still lie between groups.
+4. Each document's best candidates are confirmed on the full sets, which gives the first groups.
+5. Neighbours may all belong to a document's own group.  So all documents that share a band value
+   are then compared across groups, and each group's best candidates confirmed.  This is repeated,
+   with more candidates a group, until none that could join two groups is left unchecked.
 
 A null or empty text has an empty set and is linked with nothing.  Rows that share a ``doc_id``
 are one document; rows without one are left out of the groups.
@@ -38,6 +40,8 @@ WINDOW = 2048
 NEIGHBOURS = 3
 FIRST_CHECKED = 2
 SLACK = 0.1
+PART_ROWS = 1000
+GROUP_CANDIDATES, GROWTH = 8, 8
 _ELEMENT = np.uint64((1 << 48) - 1)
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -71,18 +75,23 @@ def sketch(elements: np.ndarray, start: np.ndarray) -> np.ndarray:
     return out
 
 
+def _fit(jaccard: np.ndarray | float, higher: np.ndarray, lower: np.ndarray, n: np.ndarray, m: np.ndarray, registers: int) -> np.ndarray:
+    """The log-likelihood of a Jaccard similarity, which is concave in it."""
+    part, rest = n / (n + m), m / (n + m)
+    greater = lambda x: -np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / np.log(BASE)
+    up, down = greater(part - rest * jaccard), greater(rest - part * jaccard)
+    return (higher * np.log(np.maximum(up, 1e-9)) + lower * np.log(np.maximum(down, 1e-9))
+            + (registers - higher - lower) * np.log(np.maximum(1 - up - down, 1e-9)))
+
+
 def similarity(higher: np.ndarray, lower: np.ndarray, n: np.ndarray, m: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     """The likeliest Jaccard similarity of two sets of ``n`` and ``m`` elements, of which the
     first has the greater value in ``higher`` registers and the lesser in ``lower``."""
     n, m = n.astype(float), m.astype(float)
-    part, rest = n / (n + m), m / (n + m)
-    greater = lambda x: -np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / np.log(BASE)
     best, found = np.full(len(n), -np.inf), np.zeros(len(n))
     for share in np.linspace(0, 1, 101):
         jaccard = share * np.minimum(n, m) / np.maximum(n, m)
-        up, down = greater(part - rest * jaccard), greater(rest - part * jaccard)
-        fit = (higher * np.log(np.maximum(up, 1e-9)) + lower * np.log(np.maximum(down, 1e-9))
-               + (registers - higher - lower) * np.log(np.maximum(1 - up - down, 1e-9)))
+        fit = _fit(jaccard, higher, lower, n, m, registers)
         better = fit > best
         best[better], found[better] = fit[better], jaccard[better]
     return found
@@ -184,16 +193,104 @@ def _candidates(least: float):
     return run
 
 
-def candidates(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets with a likely similarity of ``least`` or more."""
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """The sets of each band value that several have."""
     banded = sets.select("doc_id", "sketch").mapInArrow(_bands, "band bigint, doc_id bigint")
     shared = banded.groupBy("band").agg(F.count("*").alias("times")).where("times > 1").select("band")
-    rows = materialize(banded.join(shared, "band").join(sets.select("doc_id", "n", "sketch"), "doc_id").select("band", "doc_id", "n", "sketch"))
+    return materialize(banded.join(shared, "band").join(sets.select("doc_id", "n", "sketch"), "doc_id").select("band", "doc_id", "n", "sketch"))
+
+
+def candidates(rows: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of neighbours in a band with a likely similarity of ``least`` or more."""
     return (rows.repartitionByRange("band", "sketch").sortWithinPartitions("band", "sketch", "doc_id")
             .mapInArrow(_candidates(least), "a bigint, b bigint, likely double")
             .groupBy("a", "b").agg(F.max("likely").alias("likely")))
 
 
+def _best_of_groups(pairs: np.ndarray, likely: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the pairs (a, b, group of a, group of b) that are among the ``most`` likeliest of either
+    group; also tell for both groups whether they have more than that."""
+    _, first = np.unique(pairs[:, :2], axis=0, return_index=True)
+    pairs, likely = pairs[first], likely[first]
+    groups, at = np.unique(pairs[:, 2:], return_inverse=True)
+    at = at.reshape(-1)
+    order = np.lexsort((np.repeat(-likely, 2), at))
+    count = np.bincount(at, minlength=len(groups))
+    nth = np.empty(len(at), np.int64)
+    nth[order] = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+    keep = (nth.reshape(-1, 2) < most).any(axis=1)
+    return pairs[keep], likely[keep], (count[at] > most).reshape(-1, 2)[keep]
+
+
+def _between(least: float, most: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rate all pairs across groups in a partition ordered by block, some 20,000 rows at a time."""
+
+        def rate(table: pa.Table) -> pa.RecordBatch:
+            block, part, group, ids, n = (table.column(c).to_numpy() for c in ("block", "part", "group", "doc_id", "n"))
+            within, rows = table.column("within").to_numpy(), _registers(table.column("sketch"))
+            pairs, likely = np.empty((0, 4), np.int64), np.empty(0)
+            held, size = [], 0
+            left, distance = np.arange(len(rows)), 1
+            while len(left := left[left + distance < len(rows)]) and len(left := left[block[left] == block[left + distance]]):
+                wanted = left[(group[left] != group[left + distance]) & (within[left] | (part[left] != part[left + distance]))]
+                for a in np.array_split(wanted, len(wanted) // 50_000 + 1):
+                    b = a + distance
+                    alike = np.minimum(n[a], n[b]) >= least * np.maximum(n[a], n[b])
+                    a, b = a[alike], b[alike]
+                    measured = [np.count_nonzero(rows[a] > rows[b], axis=1), np.count_nonzero(rows[a] < rows[b], axis=1), n[a], n[b]]
+                    # As the likelihood is concave, it rises up to ``least`` if its peak is there or beyond.
+                    rising = _fit(least, *measured, REGISTERS) > _fit(least - 0.05, *measured, REGISTERS)
+                    a, b = a[rising], b[rising]
+                    found = similarity(*(x[rising] for x in measured))
+                    a, b, found = a[found >= least], b[found >= least], found[found >= least]
+                    held.append((np.column_stack([ids[a], ids[b], group[a], group[b]]), found))
+                    size += len(a)
+                if size > 1_000_000:
+                    # One more than asked for still shows that there are more.
+                    pairs, likely, _ = _best_of_groups(*map(np.concatenate, zip((pairs, likely), *held)), most + 1)
+                    held, size = [], 0
+                distance += 1
+            pairs, _, more = _best_of_groups(*map(np.concatenate, zip((pairs, likely), *held)), most)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (*pairs.T, *more.T)], names=["a", "b", "group_a", "group_b", "more_a", "more_b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            table = pa.Table.from_batches(held)
+            if table.num_rows < 20_000:
+                continue
+            block = table.column("block").to_numpy()
+            begin = int(np.searchsorted(block, block[-1]))  # the last block may go on
+            if begin:
+                yield rate(table.slice(0, begin))
+                held = table.slice(begin).to_batches()
+        if held:
+            yield rate(pa.Table.from_batches(held))
+
+    return run
+
+
+def candidates_between(rows: DataFrame, sets: DataFrame, groups: DataFrame, least: float, most: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` in a band but in different ``groups`` with a likely similarity of
+    ``least`` or more: the ``most`` likeliest of every group and block, and whether the groups of
+    ``a`` and ``b`` have more.  A pair left out is one of two groups that have more.
+
+    A band value's sets are dealt into parts, and each block compares two parts.
+    """
+    grouped = rows.select("band", "doc_id").join(groups, "doc_id")
+    mixed = (grouped.groupBy("band").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"), F.min("group").alias("first"), F.max("group").alias("last"))
+             .where("first < last").select("band", "parts"))
+    dealt = (grouped.join(tables.small(mixed), "band").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+             .withColumn("block", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")))
+             .withColumn("within", F.col("part") == F.col("other")))
+    return (dealt.join(sets, "doc_id").select("block", "within", "part", "group", "doc_id", "n", "sketch")
+            .repartition("block").sortWithinPartitions("block", "doc_id")
+            .mapInArrow(_between(least, most), "a bigint, b bigint, group_a bigint, group_b bigint, more_a boolean, more_b boolean")
+            .groupBy("a", "b", "group_a", "group_b").agg(F.max("more_a").alias("more_a"), F.max("more_b").alias("more_b")))
+
+
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
     """Per document the hashes of its distinct shingles."""
 
@@ -223,23 +320,36 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = materialize(sketches(known, size))
     first = sets.where("n > 0").groupBy("low", "high", "n").agg(F.min("doc_id").alias("copy_of"), F.first("sketch").alias("sketch"))
     kinds = materialize(first.select(F.col("copy_of").alias("doc_id"), "n", "sketch"))
-    pairs = materialize(candidates(kinds, percent / 100 - SLACK))
+    least = percent / 100 - SLACK
+    rows = shared_bands(kinds)
+    pairs = materialize(candidates(rows, least))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     whole = materialize(full_sets(known.join(tables.small(involved), "doc_id", "left_semi"), size))
     # Each end ranks its pairs, so the best ones of every document are among the first checked.
     ends = pairs.select("a", "b", "likely", F.explode(F.array("a", "b")).alias("end"))
-    best = (ends.withColumn("nth", F.row_number().over(Window.partitionBy("end").orderBy(F.desc("likely"), "a", "b")))
-            .where(F.col("nth") <= FIRST_CHECKED).select("a", "b").distinct())
-    links = materialize(confirm(best, whole, percent))
-    groups = materialize(components(links))
-    name = lambda end: F.coalesce(f"of_{end}", end)
-    between = (pairs.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
-               .where(name("a") != name("b")).select("a", "b").join(best, ["a", "b"], "left_anti"))
-    links = links.union(confirm(between, whole, percent))
+    checked = (ends.withColumn("nth", F.row_number().over(Window.partitionBy("end").orderBy(F.desc("likely"), "a", "b")))
+               .where(F.col("nth") <= FIRST_CHECKED).select("a", "b").distinct())
+    joined = components(confirm(checked, whole, percent)).toDF("doc_id", "group")
+    groups = materialize(kinds.select("doc_id").distinct().join(joined, "doc_id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group")))
+    searched, most = groups, GROUP_CANDIDATES
+    while True:
+        found = materialize(candidates_between(rows, kinds, searched, least, most))
+        new = materialize(found.join(checked, ["a", "b"], "left_anti").select("a", "b", "group_a", "group_b"))
+        if not new.isEmpty():
+            ends = new.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(whole, "doc_id", "left_anti")
+            whole = whole.union(materialize(full_sets(known.join(tables.small(ends), "doc_id", "left_semi"), size)))
+            checked = checked.union(new.select("a", "b"))
+            links = confirm(new, whole, percent).join(new, ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+            joined = components(links).toDF("group", "joined")
+            groups = materialize(groups.join(joined, "group", "left").select("doc_id", F.coalesce("joined", "group").alias("group")))
+        more = materialize(found.where("more_a").select(F.col("a").alias("doc_id")).union(found.where("more_b").select("b")).distinct())
+        if more.isEmpty():
+            break
+        searched = groups.join(groups.join(more, "doc_id", "left_semi").select("group").distinct(), "group", "left_semi").select("doc_id", "group")
+        most *= GROWTH
     copies = sets.join(first.select("low", "high", "n", "copy_of"), ["low", "high", "n"], "left").select("doc_id", "n", "copy_of")
-    groups = components(links).toDF("copy_of", "component_id")
-    found = copies.join(groups, "copy_of", "left").select("doc_id", "n", F.coalesce("component_id", "copy_of", "doc_id").alias("component_id"))
+    found = copies.join(groups.toDF("copy_of", "component_id"), "copy_of", "left").select("doc_id", "n", F.coalesce("component_id", "copy_of", "doc_id").alias("component_id"))
     return (found.groupBy("doc_id").agg(F.max("n").alias("n_shingles"), F.min("component_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 

@@ -50,6 +50,24 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == groups(texts, size, percent)
 
 
+def test_weaker_links_join_tight_groups(spark):
+    """Two versions of a made-up page: variants of one version are far more alike than the versions."""
+    rng = random.Random(5)
+    page = [f"w{i}" for i in range(1000)]
+    texts = {}
+    for version in range(2):
+        base = page[:910] + [f"v{version}_{i}" for i in range(90)]
+        for i in range(50):
+            words = list(base)
+            words[rng.randrange(900)] = f"x{version}_{i}"
+            texts[100 * version + i] = " ".join(words)
+    want = groups(texts, 1, 80)
+    assert {root for _, root, _ in want.values()} == {0}
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in texts.items()], SCHEMA)
+    got = near_duplicates(docs, 1, 80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == want
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
