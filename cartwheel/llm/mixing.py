@@ -91,9 +91,11 @@ def rate(p: str, steps: list[list[float]]) -> Column:
     return x
 
 
-def fit(tokens: DataFrame, targets: list[float]) -> list[list[float]]:
+def fit(tokens: DataFrame, targets: list[float], never_more: tuple[int, ...] = ()) -> list[list[float]]:
     """Steps that bring the expected tokens of each domain to its share of the total.
 
+    The domains ``never_more`` keep their tokens if their target is higher; the others share the rest.
+
     ``tokens`` has the columns ``n`` and ``p``.  A step is the gradient of the squared misses,
     scaled by document length and each domain's curvature, which keeps it stable.
     """
@@ -104,6 +106,11 @@ def fit(tokens: DataFrame, targets: list[float]) -> list[list[float]]:
     now, curvature = found[:len(targets)], found[len(targets):]
     total = sum(now)
     goal = [t / sum(targets) * total for t in targets]
+    goal = [min(g, a) if k in never_more else g for k, (g, a) in enumerate(zip(goal, now))]
+    free = [k for k in domains if k not in never_more]
+    rest, weight = total - sum(goal[k] for k in never_more), sum(targets[k] for k in free)
+    for k in free:
+        goal[k] = targets[k] / weight * rest
     steps: list[list[float]] = []
     while len(steps) < STEPS and any(abs(a - g) > TOLERANCE * total for a, g in zip(now, goal)):
         steps.append([2 / len(targets) * (a - g) / max(c, 1.0) for a, g, c in zip(now, goal, curvature)])
@@ -111,14 +118,15 @@ def fit(tokens: DataFrame, targets: list[float]) -> list[list[float]]:
     return steps
 
 
-def mix(docs: DataFrame, model: Classifier, targets: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, model: Classifier, targets: dict[str, float], never_more: tuple[str, ...] = ()) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, the ``probabilities`` of the domains, the fitted ``rate``, and
     ``copies``, the rate rounded up or down by a hash of the id so that it is met on average.
 
-    Rows that share an id are weighed one by one; each gets a row.
+    A domain in ``never_more`` is not raised to its target.  Rows that share an id are weighed one by
+    one; each gets a row.
     """
     scored = materialize(with_posteriors(docs.select("doc_id", "text"), model, "p").select("doc_id", n_tokens().alias("n"), "p"))
-    steps = fit(scored, [targets[d] for d in model.domains])
+    steps = fit(scored, [targets[d] for d in model.domains], tuple(model.domains.index(d) for d in never_more))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return (scored.select("doc_id", F.col("n").alias("n_tokens"), F.col("p").alias("probabilities"), rate("p", steps).alias("rate"))
             .withColumn("copies", F.floor(F.col("rate") + draw).cast("int")))

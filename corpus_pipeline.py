@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cartwheel.llm import boilerplate_lines, mixing, near_duplicates, packing, quality_rules, tables
 from cartwheel.session import lake_root, new_run_id
 
-# Poor documents are gone by then; toxic ones give way to good ones, none of which is lost.
+# Poor documents are gone by then; toxic ones give way to good ones, none of which is lost.  Where
+# toxic text is rarer than its target, it stays as rare.
 TARGETS = {"good": 0.99, "toxic": 0.01}
 
 
@@ -36,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that domains reach their target weights."""
     model = mixing.learn(docs, mixing.quality_domains(tables.read(spark, sf_dir, "labels")), list(TARGETS))
-    copies = mixing.mix(docs, model, TARGETS).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = mixing.mix(docs, model, TARGETS, never_more=("toxic",)).groupBy("doc_id").agg(F.max("copies").alias("copies"))
     doc_id, times = tables.unused(docs, "_doc"), tables.unused(docs, "_copies")
     rows = docs.join(copies.toDF(doc_id, times), F.col("doc_id").eqNullSafe(F.col(doc_id)))
     return rows.where(F.col(times) > 0).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
