@@ -83,6 +83,15 @@ def test_main_text_of_a_page(spark, tags):
     assert got == {1: "Title One & two bold text next Last <p>", 2: "", 3: "", 4: "a < b <i"}
 
 
+@pytest.mark.parametrize("page", [
+    '<body><main class="content has-sidebar"><p>The text</p></main></body>',
+    '<body><article class="post comments-open" id="search"><p>The text</p></article></body>',
+    '<body class="has-sidebar header"><div class="with-comments"><p>The text</p></div><div class="cookie-notice">No</div></body>',
+])
+def test_names_of_body_and_article_do_not_drop_them(page):
+    assert page_text.blocks(page)[0] == ["The text"]
+
+
 def test_runs_that_pages_of_a_host_share_are_removed(spark):
     frame = "<div>welcome to the site of all sites</div><p>{}</p><div>call us now or write a letter today</div>"
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", frame.format(prose(i, 30))) for i in range(20)], "page_id bigint, url string, html string")
