@@ -53,13 +53,13 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_weaker_links_join_tight_groups(spark):
     """Two versions of a made-up page: variants of one version are far more alike than the versions."""
     rng = random.Random(5)
-    page = [f"w{i}" for i in range(1000)]
+    page = [f"w{i}" for i in range(3000)]
     texts = {}
     for version in range(2):
-        base = page[:910] + [f"v{version}_{i}" for i in range(90)]
+        base = page[:2730] + [f"v{version}_{i}" for i in range(270)]
         for i in range(50):
             words = list(base)
-            words[rng.randrange(900)] = f"x{version}_{i}"
+            words[rng.randrange(2700)] = f"x{version}_{i}"
             texts[100 * version + i] = " ".join(words)
     want = groups(texts, 1, 80)
     assert {root for _, root, _ in want.values()} == {0}
