@@ -7,14 +7,12 @@ least ``threshold``; a group is all that links connect.
    set, kept on an exponential scale in one byte.  Sketches of parts merge by maximum, and two
    sketches agree in a register the more often the more alike the sets are.
 2. Documents with the same set need one representative.
-3. Bands of register values put likely matches side by side.  Within a band they are ordered by
-   sketch and dealt out by range, so a band value that very many documents share spreads over
-   tasks.  Each document keeps the best few of its neighbours, rated by the likelihood of both
-   sketches and both set sizes.  Never are all pairs of a group written out.
-4. Each document's best candidates are confirmed on the full sets, which gives the first groups.
-5. Neighbours may all belong to a document's own group.  So all documents that share a band value
-   are then compared across groups, and each group's best candidates confirmed.  This is repeated,
-   with more candidates a group, until none that could join two groups is left unchecked.
+3. Bands of register values put likely matches side by side.  Tasks rate the pairs of a band value
+   by the likelihood of both sketches and both set sizes, and join what is likely enough into
+   clusters.  The bar is below the threshold, so clusters hold whole groups.
+4. Within a cluster the full sets are compared, which gives the groups.
+
+Neither step writes out the pairs of a group: see ``linking``.
 
 A null or empty text has an empty set and is linked with nothing.  Rows that share a ``doc_id``
 are one document; rows without one are left out of the groups.
@@ -26,45 +24,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tables
 from cartwheel.llm.components import components
-from cartwheel.llm.words import Chunk, Hasher, chunks, mix, windows
+from cartwheel.llm.linking import grouped, join, link_documents, links_within, whole_blocks
+from cartwheel.llm.shingles import set_name, shingle_sets
+from cartwheel.llm.words import Hasher, chunks, mix
 from cartwheel.session import materialize
 
 REGISTERS, BAND = 128, 5
 BASE, OFFSET = 1.2, 20
-WINDOW = 2048
-NEIGHBOURS = 3
-FIRST_CHECKED = 2
 SLACK = 0.1
-PART_ROWS = 1000
-GROUP_CANDIDATES, GROWTH = 8, 8
-_ELEMENT = np.uint64((1 << 48) - 1)
+PART_SKETCHES = 2000
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(chunk: Chunk, hasher: Hasher, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of all texts of a chunk: 48-bit hashes in order, and where each
-    text's begin.  A text with fewer words than ``size`` has one shingle, all its words."""
-    words, n = hasher.words(chunk), len(chunk.offsets) - 1
-    at, key = windows(words, size)
-    text = words.text[at]
-    count = np.bincount(words.text, minlength=n)
-    first = np.cumsum(count) - count
-    for length in range(1, size):
-        short = np.flatnonzero(count == length)
-        whole = np.zeros(len(short), np.uint64)
-        for j in range(length):
-            whole = mix(whole + words.key[first[short] + j])
-        key, text = np.concatenate([key, whole]), np.concatenate([text, short])
-    both = np.sort((text.astype(np.uint64) << np.uint64(48)) | (key & _ELEMENT))
-    both = both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
-    return both & _ELEMENT, np.searchsorted(both >> np.uint64(48), np.arange(n + 1, dtype=np.uint64))
-
-
 def sketch(elements: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The registers of the sets that begin at ``start``, none of them empty."""
     elements = mix(elements)
@@ -75,26 +51,14 @@ def sketch(elements: np.ndarray, start: np.ndarray) -> np.ndarray:
     return out
 
 
-def _fit(jaccard: np.ndarray | float, higher: np.ndarray, lower: np.ndarray, n: np.ndarray, m: np.ndarray, registers: int) -> np.ndarray:
-    """The log-likelihood of a Jaccard similarity, which is concave in it."""
+def _fit(jaccard: float, higher: np.ndarray, lower: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """The log-likelihood of a Jaccard similarity of sets of ``n`` and ``m`` elements, of which the
+    first has the greater value in ``higher`` registers and the lesser in ``lower``.  It is concave."""
     part, rest = n / (n + m), m / (n + m)
     greater = lambda x: -np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / np.log(BASE)
     up, down = greater(part - rest * jaccard), greater(rest - part * jaccard)
     return (higher * np.log(np.maximum(up, 1e-9)) + lower * np.log(np.maximum(down, 1e-9))
-            + (registers - higher - lower) * np.log(np.maximum(1 - up - down, 1e-9)))
-
-
-def similarity(higher: np.ndarray, lower: np.ndarray, n: np.ndarray, m: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
-    """The likeliest Jaccard similarity of two sets of ``n`` and ``m`` elements, of which the
-    first has the greater value in ``higher`` registers and the lesser in ``lower``."""
-    n, m = n.astype(float), m.astype(float)
-    best, found = np.full(len(n), -np.inf), np.zeros(len(n))
-    for share in np.linspace(0, 1, 101):
-        jaccard = share * np.minimum(n, m) / np.maximum(n, m)
-        fit = _fit(jaccard, higher, lower, n, m, registers)
-        better = fit > best
-        best[better], found[better] = fit[better], jaccard[better]
-    return found
+            + (REGISTERS - higher - lower) * np.log(np.maximum(1 - up - down, 1e-9)))
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -112,8 +76,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 at = chunk.first + full
                 count[chunk.first:chunk.first + len(n)] = n
                 if len(full):
-                    low[at] = np.add.reduceat(mix(elements), start[full]).view(np.int64)
-                    high[at] = np.add.reduceat(mix(~elements), start[full]).view(np.int64)
+                    low[at], high[at] = set_name(elements, start[full])
                     for i, row in zip(at, sketch(elements, start[full])):
                         registers[i] = row.tobytes()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), pa.array(low), pa.array(high), pa.array(registers, pa.binary())],
@@ -136,222 +99,43 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column(0)], names=["band", "doc_id"])
 
 
-def _best(rows: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the neighbours in its band, up to ``WINDOW`` rows away, that agree with it in
-    most registers; -1 where there are fewer."""
-    n = len(rows)
-    agree, partner = np.full((NEIGHBOURS, n), -1, np.int64), np.full((NEIGHBOURS, n), -1, np.int64)
-
-    def offer(at, other, value):
-        for k in range(NEIGHBOURS):
-            better = value > agree[k, at]
-            a = at[better]
-            agree[k, a], value[better] = value[better], agree[k, a]
-            partner[k, a], other[better] = other[better], partner[k, a]
-
-    left = np.arange(n)
-    for distance in range(1, WINDOW + 1):
-        left = left[left + distance < n]
-        left = left[band[left] == band[left + distance]]
-        if not len(left):
-            break
-        for at in np.array_split(left, len(left) // 50_000 + 1):
-            value = np.count_nonzero(rows[at] == rows[at + distance], axis=1)
-            offer(at, at + distance, value.copy())
-            offer(at + distance, at.copy(), value)
-    at, k = np.nonzero(partner.T >= 0)
-    return at, partner[k, at]
-
-
-def _candidates(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rate neighbours in a partition ordered by band and sketch, some 100,000 rows at a time."""
-
-        def rate(table: pa.Table) -> pa.RecordBatch:
-            band, ids, n = (table.column(c).to_numpy() for c in ("band", "doc_id", "n"))
-            rows = _registers(table.column("sketch"))
-            a, b = _best(rows, band)
-            a, b = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1) if len(a) else (a, b)
-            found = similarity(np.count_nonzero(rows[a] > rows[b], axis=1), np.count_nonzero(rows[a] < rows[b], axis=1), n[a], n[b])
-            keep = (found >= least) & (ids[a] != ids[b])
-            a, b = ids[a[keep]], ids[b[keep]]
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(found[keep])], names=["a", "b", "likely"])
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            if table.num_rows < 100_000:
-                continue
-            band = table.column("band").to_numpy()
-            begin = int(np.searchsorted(band, band[-1]))  # the last band may go on
-            yield rate(table)
-            held = table.slice(max(begin, table.num_rows - WINDOW)).to_batches()
-        if held:
-            yield rate(pa.Table.from_batches(held))
-
-    return run
-
-
-def shared_bands(sets: DataFrame) -> DataFrame:
-    """The sets of each band value that several have."""
-    banded = sets.select("doc_id", "sketch").mapInArrow(_bands, "band bigint, doc_id bigint")
-    shared = banded.groupBy("band").agg(F.count("*").alias("times")).where("times > 1").select("band")
-    return materialize(banded.join(shared, "band").join(sets.select("doc_id", "n", "sketch"), "doc_id").select("band", "doc_id", "n", "sketch"))
-
-
-def candidates(rows: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of neighbours in a band with a likely similarity of ``least`` or more."""
-    return (rows.repartitionByRange("band", "sketch").sortWithinPartitions("band", "sketch", "doc_id")
-            .mapInArrow(_candidates(least), "a bigint, b bigint, likely double")
-            .groupBy("a", "b").agg(F.max("likely").alias("likely")))
-
+def link_sketches(least: float):
+    """Join the sketches whose likeliest similarity is ``least`` or more."""
 
-def _best_of_groups(pairs: np.ndarray, likely: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep the pairs (a, b, group of a, group of b) that are among the ``most`` likeliest of either
-    group; also tell for both groups whether they have more than that."""
-    _, first = np.unique(pairs[:, :2], axis=0, return_index=True)
-    pairs, likely = pairs[first], likely[first]
-    groups, at = np.unique(pairs[:, 2:], return_inverse=True)
-    at = at.reshape(-1)
-    order = np.lexsort((np.repeat(-likely, 2), at))
-    count = np.bincount(at, minlength=len(groups))
-    nth = np.empty(len(at), np.int64)
-    nth[order] = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-    keep = (nth.reshape(-1, 2) < most).any(axis=1)
-    return pairs[keep], likely[keep], (count[at] > most).reshape(-1, 2)[keep]
-
-
-def _between(least: float, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rate all pairs across groups in a partition ordered by block, some 20,000 rows at a time."""
-
-        def rate(table: pa.Table) -> pa.RecordBatch:
-            block, part, group, ids, n = (table.column(c).to_numpy() for c in ("block", "part", "group", "doc_id", "n"))
-            within, rows = table.column("within").to_numpy(), _registers(table.column("sketch"))
-            pairs, likely = np.empty((0, 4), np.int64), np.empty(0)
-            held, size = [], 0
-            left, distance = np.arange(len(rows)), 1
-            while len(left := left[left + distance < len(rows)]) and len(left := left[block[left] == block[left + distance]]):
-                wanted = left[(group[left] != group[left + distance]) & (within[left] | (part[left] != part[left + distance]))]
-                for a in np.array_split(wanted, len(wanted) // 50_000 + 1):
+        for table in whole_blocks(batches, 1):
+            block, ids, asks, n = (table.column(c).to_numpy() for c in ("block", "doc_id", "asks", "n"))
+            rows, n = _registers(table.column("value")), n.astype(float)
+            label, found = np.arange(len(ids)), [np.zeros((2, 0), np.int64)]
+            left, distance = np.arange(len(ids)), 1
+            while len(left := left[left + distance < len(ids)]) and len(left := left[block[left] == block[left + distance]]):
+                apart = left[(label[left] != label[left + distance]) & (asks[left] | asks[left + distance])]
+                apart = apart[np.minimum(n[apart], n[apart + distance]) >= least * np.maximum(n[apart], n[apart + distance])]
+                for a in np.array_split(apart, len(apart) // 50_000 + 1):
                     b = a + distance
-                    alike = np.minimum(n[a], n[b]) >= least * np.maximum(n[a], n[b])
-                    a, b = a[alike], b[alike]
                     measured = [np.count_nonzero(rows[a] > rows[b], axis=1), np.count_nonzero(rows[a] < rows[b], axis=1), n[a], n[b]]
-                    # As the likelihood is concave, it rises up to ``least`` if its peak is there or beyond.
-                    rising = _fit(least, *measured, REGISTERS) > _fit(least - 0.05, *measured, REGISTERS)
-                    a, b = a[rising], b[rising]
-                    found = similarity(*(x[rising] for x in measured))
-                    a, b, found = a[found >= least], b[found >= least], found[found >= least]
-                    held.append((np.column_stack([ids[a], ids[b], group[a], group[b]]), found))
-                    size += len(a)
-                if size > 1_000_000:
-                    # One more than asked for still shows that there are more.
-                    pairs, likely, _ = _best_of_groups(*map(np.concatenate, zip((pairs, likely), *held)), most + 1)
-                    held, size = [], 0
+                    # A concave function that still rises towards ``least`` has its peak there or beyond.
+                    likely = _fit(least, *measured) >= _fit(least - 0.01, *measured)
+                    found.append(join(label, a[likely], b[likely]))
                 distance += 1
-            pairs, _, more = _best_of_groups(*map(np.concatenate, zip((pairs, likely), *held)), most)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (*pairs.T, *more.T)], names=["a", "b", "group_a", "group_b", "more_a", "more_b"])
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            if table.num_rows < 20_000:
-                continue
-            block = table.column("block").to_numpy()
-            begin = int(np.searchsorted(block, block[-1]))  # the last block may go on
-            if begin:
-                yield rate(table.slice(0, begin))
-                held = table.slice(begin).to_batches()
-        if held:
-            yield rate(pa.Table.from_batches(held))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     return run
 
 
-def candidates_between(rows: DataFrame, sets: DataFrame, groups: DataFrame, least: float, most: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` in a band but in different ``groups`` with a likely similarity of
-    ``least`` or more: the ``most`` likeliest of every group and block, and whether the groups of
-    ``a`` and ``b`` have more.  A pair left out is one of two groups that have more.
-
-    A band value's sets are dealt into parts, and each block compares two parts.
-    """
-    grouped = rows.select("band", "doc_id").join(groups, "doc_id")
-    mixed = (grouped.groupBy("band").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"), F.min("group").alias("first"), F.max("group").alias("last"))
-             .where("first < last").select("band", "parts"))
-    dealt = (grouped.join(tables.small(mixed), "band").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-             .withColumn("block", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")))
-             .withColumn("within", F.col("part") == F.col("other")))
-    return (dealt.join(sets, "doc_id").select("block", "within", "part", "group", "doc_id", "n", "sketch")
-            .repartition("block").sortWithinPartitions("block", "doc_id")
-            .mapInArrow(_between(least, most), "a bigint, b bigint, group_a bigint, group_b bigint, more_a boolean, more_b boolean")
-            .groupBy("a", "b", "group_a", "group_b").agg(F.max("more_a").alias("more_a"), F.max("more_b").alias("more_b")))
-
-
-def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document the hashes of its distinct shingles."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            for chunk in chunks(batch.column(1), lower=True):
-                elements, start = shingle_sets(chunk, hasher, size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first, len(start) - 1), pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(elements.view(np.int64)))],
-                    names=["doc_id", "elements"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, elements array<bigint>")
-
-
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have a similarity of at least ``percent`` / 100."""
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per ``doc_id`` the number of distinct shingles of ``size`` words, the least ``doc_id`` of
     its group as ``component_id``, and ``kept``: whether it is that one."""
     known = docs.where("doc_id is not null")
     sets = materialize(sketches(known, size))
-    first = sets.where("n > 0").groupBy("low", "high", "n").agg(F.min("doc_id").alias("copy_of"), F.first("sketch").alias("sketch"))
-    kinds = materialize(first.select(F.col("copy_of").alias("doc_id"), "n", "sketch"))
-    least = percent / 100 - SLACK
-    rows = shared_bands(kinds)
-    pairs = materialize(candidates(rows, least))
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = materialize(full_sets(known.join(tables.small(involved), "doc_id", "left_semi"), size))
-    # Each end ranks its pairs, so the best ones of every document are among the first checked.
-    ends = pairs.select("a", "b", "likely", F.explode(F.array("a", "b")).alias("end"))
-    checked = (ends.withColumn("nth", F.row_number().over(Window.partitionBy("end").orderBy(F.desc("likely"), "a", "b")))
-               .where(F.col("nth") <= FIRST_CHECKED).select("a", "b").distinct())
-    joined = components(confirm(checked, whole, percent)).toDF("doc_id", "group")
-    groups = materialize(kinds.select("doc_id").distinct().join(joined, "doc_id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group")))
-    searched, most = groups, GROUP_CANDIDATES
-    while True:
-        found = materialize(candidates_between(rows, kinds, searched, least, most))
-        new = materialize(found.join(checked, ["a", "b"], "left_anti").select("a", "b", "group_a", "group_b"))
-        if not new.isEmpty():
-            ends = new.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(whole, "doc_id", "left_anti")
-            whole = whole.union(materialize(full_sets(known.join(tables.small(ends), "doc_id", "left_semi"), size)))
-            checked = checked.union(new.select("a", "b"))
-            links = confirm(new, whole, percent).join(new, ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-            joined = components(links).toDF("group", "joined")
-            groups = materialize(groups.join(joined, "group", "left").select("doc_id", F.coalesce("joined", "group").alias("group")))
-        more = materialize(found.where("more_a").select(F.col("a").alias("doc_id")).union(found.where("more_b").select("b")).distinct())
-        if more.isEmpty():
-            break
-        searched = groups.join(groups.join(more, "doc_id", "left_semi").select("group").distinct(), "group", "left_semi").select("doc_id", "group")
-        most *= GROWTH
-    copies = sets.join(first.select("low", "high", "n", "copy_of"), ["low", "high", "n"], "left").select("doc_id", "n", "copy_of")
-    found = copies.join(groups.toDF("copy_of", "component_id"), "copy_of", "left").select("doc_id", "n", F.coalesce("component_id", "copy_of", "doc_id").alias("component_id"))
-    return (found.groupBy("doc_id").agg(F.max("n").alias("n_shingles"), F.min("component_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    kinds = materialize(sets.where("n > 0").groupBy("low", "high", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("value")))
+    banded = kinds.select("doc_id", "value").mapInArrow(_bands, "key bigint, doc_id bigint")
+    shared = banded.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
+    bands = materialize(banded.join(shared, "key").select("key", "doc_id", F.lit(1).alias("weight")))
+    likely = links_within(bands, kinds.select("doc_id", "n", "value"), link_sketches(percent / 100 - SLACK), PART_SKETCHES)
+    clusters = components(likely).join(kinds.groupBy(F.col("doc_id").alias("node")).agg(F.max("n").alias("n")), "node")
+    return grouped(sets, kinds, link_documents(known, clusters, size, percent)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

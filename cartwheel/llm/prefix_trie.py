@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import materialize
 
-SHARD_BITS = 12
+SHARD_BITS = 9
 SHARD_IDS = 1 << SHARD_BITS
 NODE = "node binary, parent binary, depth bigint, first bigint, n_convs bigint, ends binary, shard bigint"
 SUMS = "node binary, n_leaves bigint, saved bigint"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from cartwheel.llm import linking
 from cartwheel.llm.components import components
 from cartwheel.llm.near_duplicates import near_duplicates
 
@@ -40,6 +41,18 @@ def made_up_texts():
     return {7 * i - 100: t for i, t in enumerate(texts)}
 
 
+def just_below():
+    """Versions of a made-up page that are about 0.75 alike, and a few that are closer."""
+    rng = random.Random(6)
+    texts = {}
+    for i in range(700):
+        words = [f"w{j}" if rng.random() > 0.143 else f"x{i}_{j}" for j in range(300)]
+        texts[i] = " ".join(words)
+        if i % 100 == 0:
+            texts[1000 + i] = " ".join(words[:280])
+    return texts
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     texts = made_up_texts()
     rows = [(i, t, "clash", "clash") for i, t in texts.items()] + [(None, "two words", "", "")]
@@ -68,6 +81,17 @@ def test_weaker_links_join_tight_groups(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == want
 
 
+def test_a_large_group_just_below_the_threshold(spark, monkeypatch):
+    """The versions share bands of values but hardly any links, so parts have to be compared again."""
+    texts = just_below()
+    want = groups(texts, 1, 80)
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in texts.items()], SCHEMA)
+    for part in (2000, 150):
+        monkeypatch.setattr(linking, "PART_SETS", part)
+        got = near_duplicates(docs, 1, 80).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == want
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
