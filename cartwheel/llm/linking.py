@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tables
-from cartwheel.llm.components import components
+from cartwheel.llm.components import components, join
 from cartwheel.llm.shingles import full_sets
 from cartwheel.session import materialize
 
@@ -48,26 +48,6 @@ def whole_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the links ``a``-``b`` some that join all that they join together; ``label``, equal for
-    what is joined already, is brought up to date."""
-    kept = [np.zeros((2, 0), np.int64)]
-    while True:
-        apart = label[a] != label[b]
-        a, b = a[apart], b[apart]
-        if not len(a):
-            return tuple(np.concatenate(kept, axis=1))
-        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
-        # Each part joins one with a lower label, so no circle can arise.
-        part, first = np.unique(high, return_index=True)
-        kept.append(np.stack([a[first], b[first]]))
-        to = np.arange(len(label))
-        to[part] = low[first]
-        while (to[to] != to).any():
-            to = to[to]
-        label[:] = to[label]
-
-
 def overlaps(row: np.ndarray, element: np.ndarray, sizes: np.ndarray, asks: np.ndarray, percent: int) -> np.ndarray:
     """For the rows that ask, the number of elements they have in common with every row, where that
     is enough for a similarity of ``percent``.

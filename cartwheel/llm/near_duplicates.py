@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tables
-from cartwheel.llm.components import components
-from cartwheel.llm.linking import grouped, join, link_documents, links_within, whole_blocks
+from cartwheel.llm.components import components, join
+from cartwheel.llm.linking import grouped, link_documents, links_within, whole_blocks
 from cartwheel.llm.shingles import set_name, shingle_sets
 from cartwheel.llm.words import Hasher, chunks, mix
 from cartwheel.session import materialize

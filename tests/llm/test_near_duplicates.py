@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import cartwheel.llm.components
 from cartwheel.llm import linking
 from cartwheel.llm.components import components
 from cartwheel.llm.near_duplicates import near_duplicates
@@ -96,6 +97,8 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
+def test_components_of_a_long_chain(spark, monkeypatch):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a bigint, b bigint")
-    assert {r["node"]: r["component"] for r in components(links).collect()} == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+    for few in (0, 30, 500_000):
+        monkeypatch.setattr(cartwheel.llm.components, "FEW_LINKS", few)
+        assert {r["node"]: r["component"] for r in components(links).collect()} == {i: 0 for i in range(201)} | {500: 500, 501: 500}
