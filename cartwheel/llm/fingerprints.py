@@ -191,12 +191,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     likeness of its fingerprint to that one and to the next document's.
 
     Texts are shuffled once, into ranges of ids.  What lies at the ranges' edges, two rows for
-    each, is paired afterwards.
+    each, is paired afterwards.  Rows that share a ``doc_id`` follow each other in order of their
+    texts, and each has a result.
     """
     schema = ", ".join(f"{k} {v}" for k, v in {**RESULT, "text": "string", "edge": "string"}.items())
     ranges = materialize(docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
                          .mapInArrow(_in_order, schema))
-    order = Window.partitionBy(F.lit(0)).orderBy("doc_id", F.col("edge").desc())
+    order = Window.partitionBy(F.lit(0)).orderBy("doc_id", "edge")  # "first" comes before "last", also of a lone document
     edges = ranges.where("edge is not null").select(
         "doc_id", "text", "edge", F.coalesce(F.lead("text").over(order), F.first("text").over(order)).alias("next"))
     return (ranges.where("edge is null").select(*RESULT)

@@ -61,11 +61,14 @@ def _blocks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[:-1][text] + nth * BLOCK, text
 
 
-def responses(net: Network, data: np.ndarray) -> np.ndarray:
-    """Every filter's response at every byte; past the end there is nothing to respond to."""
+def responses(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Every filter's response at every byte; past a text's end there is nothing to respond to."""
     out = np.take(net.filters[0], data, axis=0)
     for j in range(1, WIDTH):
-        out[:-j] += np.take(net.filters[j], data[j:], axis=0)
+        ahead = np.take(net.filters[j], data[j:], axis=0)
+        outside = np.subtract.outer(offsets[1:], np.arange(1, j + 1)).ravel()
+        ahead[outside[(outside >= 0) & (outside < len(ahead))]] = 0
+        out[:-j] += ahead
     return out
 
 
@@ -74,7 +77,7 @@ def pooled(net: Network, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndar
     start, text = _blocks(offsets)
     if not len(start):
         return np.zeros((0, FILTERS), np.float32), text
-    most = np.maximum.reduceat(responses(net, data), start, axis=0)
+    most = np.maximum.reduceat(responses(net, data, offsets), start, axis=0)
     same = text[1:] == text[:-1]
     chunk = most.copy()
     chunk[:-1][same] = np.maximum(most[:-1][same], most[1:][same])
@@ -124,7 +127,7 @@ def _slopes(net: Network, texts: list[np.ndarray], labels: np.ndarray) -> tuple[
     data = np.concatenate(texts)
     start, text = _blocks(offsets)
     slopes = tuple(np.zeros_like(w) for w in net)
-    given = responses(net, data)
+    given = responses(net, data, offsets)
     end = np.append(start[1:], len(data))
     winner = np.array([a + given[a:b].argmax(0) for a, b in zip(start, end)], np.int64).reshape(-1, FILTERS)
     most = np.take_along_axis(given, winner, 0) if len(winner) else np.zeros((0, FILTERS), np.float32)
@@ -145,7 +148,7 @@ def _slopes(net: Network, texts: list[np.ndarray], labels: np.ndarray) -> tuple[
     slopes[1][:] = back.sum(0)
     unit = np.broadcast_to(np.arange(FILTERS), winner.shape)
     for j in range(WIDTH):
-        inside = winner + j < len(data)
+        inside = winner + j < offsets[1:][text][:, None]
         np.add.at(slopes[0][j], (data[np.minimum(winner + j, len(data) - 1)][inside], unit[inside]), back[inside])
     return slopes
 
@@ -160,7 +163,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
 
 
 def score_texts(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, with ``score`` and ``predicted`` (1 from 0.5 up)."""
+    """``docs`` without ``text``, with ``score`` and ``predicted`` (1 from 0.5 up); columns that have
+    these names already make way."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -171,7 +175,7 @@ def score_texts(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(out), pa.array((out >= 0.5).astype(np.int32))],
                                              names=[*batch.schema.names[1:], "score", "predicted"])
 
-    rest = docs.drop(text)
+    rest = docs.drop(text, "score", "predicted")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields), "score double", "predicted int"])
     return docs.select(text, *rest.columns).mapInArrow(run, schema)
 

@@ -38,6 +38,18 @@ def test_quality(spark, odd):
     assert all(0 <= r["score"] <= 1 for r in quality_network.score_texts(odd, net).collect())
 
 
+def test_a_quality_score_does_not_depend_on_neighbours(spark):
+    """Made-up texts, each scored alone and in a table, repeated, without rows, and with columns of the same names."""
+    texts = ["good text", "$$$$", "", None, "ab", "a", "the other text " * 90]
+    net = quality_network.train(texts, np.array([1, 0, 0, 0, 1, 0, 1]), epochs=3)
+    rows = [(i, t, "clash", "clash") for i, t in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, "doc_id int, text string, score string, predicted string")
+    scores = [(r["doc_id"], r["score"]) for r in quality_network.score_texts(docs.coalesce(1), net).collect()]
+    alone = {i: quality_network.score_texts(docs.where(F.col("doc_id") == i).limit(1), net).first()["score"] for i in range(len(texts))}
+    assert len(scores) == 14 and all(math.isclose(score, alone[i], rel_tol=1e-6) for i, score in scores)
+    assert quality_network.score_texts(docs.where("false"), net).count() == 0
+
+
 def test_slopes_match_differences():
     rng = np.random.default_rng(1)
     texts = [rng.integers(97, 110, n).astype(np.uint8) for n in (3, 700, 0, 300)]
@@ -84,6 +96,12 @@ def test_predictive_probabilities_sum_to_one():
     assert np.allclose(language_model.sample_seating(counts).sum(1), 1)
 
 
+def test_rare_words_and_an_unseen_one_share_everything():
+    seen = np.random.default_rng(3).geometric(0.3, 500)
+    shares = language_model.rare_probability(np.append(seen, 0), 500, int(seen.sum()), 0.7)
+    assert math.isclose(shares.sum(), 1) and (shares > 0).all()
+
+
 def test_mixing_reaches_its_targets(spark, odd):
     data_dir = sf_dir("sf0.01")
     got = mixing.mix_documents(spark, data_dir)

@@ -29,6 +29,13 @@ def test_fingerprints(spark):
         assert row["edited_sha256"] == hashlib.sha256((text[:len(text) - n] + after[:n]).encode()).hexdigest()
     assert got[0]["fingerprint"] == got[60]["fingerprint"] != got[50]["fingerprint"]
     assert got[50]["near_edited"] > 0.5 > 0.2 > got[50]["near_next"]
+    # As many ranges as documents: each has its neighbours in other ranges.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        alone = fingerprints.compare_with_next(spark.createDataFrame(rows[:8], "doc_id bigint, text string, edge string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, alone))[:7] == sorted(tuple(got[10 * i]) for i in range(7))
     one = fingerprints.compare_with_next(spark.createDataFrame([(1, "only text")], "doc_id bigint, text string")).first()
     assert one["near_next"] == 1
     assert fingerprints.compare_with_next(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
