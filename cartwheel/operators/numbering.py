@@ -77,6 +77,21 @@ def sequence_numbers(df: DataFrame, order_col: str, out_col: str, *, partition_c
         BUCKET, "_nb_rn", "_nb_offset", *[f"_nb_o_{k}" for k in keys])
 
 
+def counts_below(df: DataFrame, value_col: str, out_col: str, buckets: int | None = None) -> DataFrame:
+    """Each distinct value of ``value_col`` and how many rows have a lower one; null is the lowest.
+
+    Rows are counted by value first, so a value that most rows share is one row here.
+    """
+    values = materialize(df.groupBy(value_col).agg(F.count("*").alias("_nb_n")))
+    bounds = range_boundaries(values, value_col, buckets or default_buckets(values))
+    ranged = values.withColumn(BUCKET, bucket_of(F.col(value_col), bounds))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = ranged.groupBy(BUCKET).agg(F.sum("_nb_n").alias("_nb_all")).select(BUCKET, F.coalesce(F.sum("_nb_all").over(before), F.lit(0)).alias("_nb_offset"))
+    within = Window.partitionBy(BUCKET).orderBy(F.col(value_col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_nb_rn", F.coalesce(F.sum("_nb_n").over(within), F.lit(0))).join(F.broadcast(offsets), BUCKET)
+            .select(value_col, (F.col("_nb_offset") + F.col("_nb_rn")).alias(out_col)))
+
+
 def dense_codes(ids: DataFrame, id_col: str, code_col: str, buckets: int | None = None) -> DataFrame:
     """Dictionary ``(id, code)`` with codes 0, 1, 2, ... in ascending numeric id order over distinct non-null ids.
 

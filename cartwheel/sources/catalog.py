@@ -106,17 +106,26 @@ def publish_partitions(df: DataFrame, database: str, name: str, partition_col: s
     re-pointing it to the new folder: other partitions are untouched, nothing is
     deleted, and readers see either the old or the new version of a partition.
     """
+    return switch_partitions(df, database, name, partition_col, values, stage_partitions(df, database, name, partition_col))
+
+
+def stage_partitions(df: DataFrame, database: str, name: str, partition_col: str) -> str:
+    """Write new versions of partitions without showing them yet; returns their folder."""
+    location = f"{lake_root(df.sparkSession)}/{database}/{name}/v_{new_run_id()}"
+    df.write.mode("errorifexists").format("parquet").partitionBy(partition_col).save(location)
+    return location
+
+
+def switch_partitions(df: DataFrame, database: str, name: str, partition_col: str, values: list[str], location: str) -> DataFrame:
+    """Point the partitions ``values`` at what ``stage_partitions`` wrote of ``df`` to ``location``."""
     spark = df.sparkSession
     ensure_database(spark, database)
-    root = f"{lake_root(spark)}/{database}/{name}"
-    location = f"{root}/v_{new_run_id()}"
-    df.write.mode("errorifexists").format("parquet").partitionBy(partition_col).save(location)
     qualified = f"`{database}`.`{name}`"
     payload = df.drop(partition_col)
     if not table_exists(spark, f"{database}.{name}"):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in payload.schema.fields)
         spark.sql(f"CREATE TABLE {qualified} ({columns}, `{partition_col}` STRING) USING parquet "
-                  f"PARTITIONED BY (`{partition_col}`) LOCATION '{root}/_base'")
+                  f"PARTITIONED BY (`{partition_col}`) LOCATION '{lake_root(spark)}/{database}/{name}/_base'")
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
     for value in values:
         folder = f"{location}/{partition_col}={value}"
