@@ -6,8 +6,8 @@ threshold get an exact count.  Copies of one document carry its lines to many si
 they are of nearly one size: a line is boilerplate only if the documents with it fall into as
 many size classes, a tenth apart, as it needs sites.
 
-Everything is SQL functions.  Lines shorter than ``min_words`` stay, as do all lines of a
-document without ``doc_id``.  A null text stays null.
+Everything is SQL functions.  Lines of any length count, but for blank ones; ``min_words`` spares
+shorter ones.  Lines of a document without ``doc_id`` stay.  A null text stays null.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from cartwheel.llm import tables
 from cartwheel.session import materialize
 
 MIN_SITES = 5
-MIN_WORDS = 4
+MIN_WORDS = 1
 NEAR = 0.1
 _SPACES = r"[\x20\x09-\x0D]+"
 
@@ -33,7 +33,7 @@ def line_places(docs: DataFrame, min_words: int) -> DataFrame:
     size_class = F.floor(10 * F.log(F.length("text") + 1)).cast("int")
     return (docs.where("doc_id is not null and text is not null")
             .select("doc_id", "source", size_class.alias("size_class"), F.explode(F.split("text", "\n")).alias("line"))
-            .where(F.size(F.split(F.trim("line"), _SPACES, min_words)) >= min_words)
+            .where(F.col("line").rlike(r"[^\x20\x09-\x0D]") & (F.size(F.split(F.trim("line"), _SPACES, min_words)) >= min_words))
             .withColumn("line", _name(F.col("line"))))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -63,6 +64,51 @@ def test_boilerplate_lines(spark):
     assert boilerplate_lines.remove_boilerplate(docs.where("false")).count() == 0
 
 
+def test_short_lines_are_judged_by_their_sites_too(spark):
+    """Made-up pages; the lines that go are those a plain count of sites finds."""
+    rng = random.Random(4)
+    short = ["All rights reserved.", "Menu", "Back", "Top", "Share this"]
+    rows = [(i, f"site{rng.randrange(9)}", "\n".join([prose(i, 5 + 3 * i), "", *rng.sample(short[:4], 2), " ", *short[4:][:i < 3]])) for i in range(60)]
+    sites = {}
+    for _, site, text in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    gone = {line for line, found in sites.items() if line and len(found) >= 5}
+    assert gone == set(short[:4])
+    got = boilerplate_lines.remove_boilerplate(spark.createDataFrame(rows + rows[:3], "doc_id bigint, source string, text string")).collect()
+    assert len(got) == 63
+    texts = {i: "\n".join(x for x in text.split("\n") if x.strip() not in gone) for i, _, text in rows}
+    assert all(r["text"] == texts[r["doc_id"]] for r in got)
+
+
+def cheapest(sizes, costs):
+    """The least cost of all ways to deal ``sizes`` into sequences, by trying every first sequence."""
+    best = {0: 0.0}
+    for mask in range(1, 1 << len(sizes)):
+        low, part, best[mask] = mask & -mask, mask, math.inf
+        while part:
+            total = sum(s for i, s in enumerate(sizes) if part >> i & 1)
+            if part & low and total <= max(costs):
+                best[mask] = min(best[mask], best[mask ^ part] + min(c for x, c in costs.items() if x >= total))
+            part = (part - 1) & mask
+    return best[(1 << len(sizes)) - 1]
+
+
+def test_packing_costs_little_more_than_the_best_way():
+    rng, paid, least = random.Random(9), 0.0, 0.0
+    for costs in ({10: 11, 20: 21, 40: 41}, {10: 10 + 10, 20: 20 + 4, 40: 40 + 60}):
+        used = set()
+        for _ in range(25):
+            sizes = [rng.choice((2, 3, 5, 7, 9, 12, 19, 26)) for _ in range(8)]
+            sequence, _, length = packing.best_fit(np.array(sizes), costs)
+            assert all(np.sum(np.array(sizes)[sequence == i]) <= x for i, x in enumerate(length))
+            paid, least = paid + sum(costs[x] for x in length), least + cheapest(sizes, costs)
+            used |= set(length.tolist())
+        assert len(used) > 1
+    assert used == {20, 40} or 20 in used  # the middle length is the cheapest for its tokens
+    assert least <= paid < 1.08 * least
+
+
 def test_packing_keeps_every_token_once(spark):
     sizes = [random.Random(i).choice((1, 300, 512, 700, 8192, 8193, 30_000)) for i in range(300)] + [0, None]
     docs = spark.createDataFrame([(i // 2, n) for i, n in enumerate(sizes)], "doc_id bigint, n_tokens bigint")
