@@ -16,7 +16,7 @@ from cartwheel.plans import transform as T
 from cartwheel.plans.common import raw
 from cartwheel.sources import catalog
 from cartwheel.sources.catalog import publish_table
-from cartwheel.sources.files import csv_scan, csv_sink
+from cartwheel.sources.files import csv_lines, csv_scan, csv_sink
 from cartwheel.sources.ingest import ingest_raw, load_csv_exports
 from cartwheel.sources.tables import RAW_SOURCE_TABLES
 from tests.conftest import assert_same_rows, duck_for, sf_dir
@@ -98,13 +98,40 @@ def test_csv_of_other_tools(spark, scratch_dir):
     with open(path, "w") as f:
         f.write('id,name,at\n31.0,"",2024-01-05 10:00:00\n,,2024-01-05 10:00:00.5\n9007199254740993,"a ""b""\nc",\n')
     got = csv_scan(spark, path, StructType.fromDDL("id bigint, name string, at timestamp_ntz"))
-    assert [tuple(r) for r in got.collect()] == [
+    assert [tuple(r) for r in got.orderBy(F.col("at").asc_nulls_last()).collect()] == [
         (31, "", dt.datetime(2024, 1, 5, 10)), (None, None, dt.datetime(2024, 1, 5, 10, 0, 0, 500000)), (9007199254740993, 'a "b"\nc', None)]
     csv_sink(got, path + ".again")
     again = csv_scan(spark, path + ".again", got.schema)
     assert again.exceptAll(got).isEmpty() and got.exceptAll(again).isEmpty()
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_csv_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, scratch_dir, end):
+    values = ["plain", "two\nlines", 'a "quoted" word', "\n", "comma, and\n\n\"", "", None, "x\ry", " kept ", "long\n" * 200, '""', "end\r"]
+    rows = [(i, values[i % len(values)], values[i * 7 % 11]) for i in range(600)]
+    path = f"{scratch_dir}/breaks_{uuid.uuid4().hex}.csv"
+    field = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    with open(path, "w", newline="") as f:
+        f.write(end.join(['id,"first\ntext",second', *(f"{i},{field(a)},{field(b)}" for i, a, b in rows)]) + end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert csv_lines(spark, path).select("piece").distinct().count() > 100
+        got = csv_scan(spark, path, StructType.fromDDL("id bigint, a string, b string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got)) == rows
+
+
+def test_stray_quotes_are_an_error_unless_files_are_read_whole(spark, scratch_dir):
+    path = f"{scratch_dir}/stray_{uuid.uuid4().hex}.csv"
+    with open(path, "w") as f:
+        f.write('id,size\n1,5" nail\n2,6" nail\n')
+    schema = StructType.fromDDL("id bigint, size string")
+    assert [tuple(r) for r in csv_scan(spark, path, schema, split=False).collect()] == [(1, '5" nail'), (2, '6" nail')]
+    with pytest.raises(Exception, match="split=False"):
+        csv_scan(spark, path, schema).collect()
+
+
 def test_raw_tables_load_from_csv(spark, scratch_dir):
     data_dir, folder = sf_dir("odd"), f"{scratch_dir}/{uuid.uuid4().hex}"
     for name in RAW_SOURCE_TABLES:
