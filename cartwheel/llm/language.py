@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cartwheel.llm import tables
 
 SAMPLE_DOCUMENTS = 500
-SAMPLE_CHARS = 1000
 PIECE_BYTES = 1024
 LEVEL = 3
 NARROW_MARGIN = 0.01
@@ -36,14 +35,21 @@ def _words(text: str) -> bytes:
 
 
 def dictionaries(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
-    """Raw text for each language in ``lang``: the first characters of up to
-    ``sample_documents`` documents, drawn by a hash of ``doc_id``."""
+    """Raw text for each language in ``lang``: the distinct words of each of up to
+    ``sample_documents`` whole documents, drawn by a hash of ``doc_id``."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_words(v.as_py() or "") for v in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["lang", "words"])
+
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    known = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    chosen = (tables.low_hashes(known, sample_documents, "lang")
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_documents).select("doc_id"))
-    rows = (docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
-            .groupBy("lang").agg(F.sort_array(F.collect_set(F.substring("text", 1, SAMPLE_CHARS))).alias("pieces")).collect())
-    return {r["lang"]: b" ".join(_words(p) for p in r["pieces"]) for r in rows if r["lang"] is not None and r["pieces"]}
+    rows = (docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select("lang", "text").where("lang is not null")
+            .mapInArrow(words, "lang string, words binary").groupBy("lang").agg(F.sort_array(F.collect_set("words")).alias("pieces")).collect())
+    return {r["lang"]: b" ".join(map(bytes, r["pieces"])) for r in rows if r["pieces"]}
 
 
 def predict(docs: DataFrame, learned: dict[str, bytes], text: str = "text") -> DataFrame:

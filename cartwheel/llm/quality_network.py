@@ -156,8 +156,8 @@ def _slopes(net: Network, texts: list[np.ndarray], labels: np.ndarray) -> tuple[
 def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Network:
     """Train on up to ``sample_documents`` documents with a ``quality`` label, drawn by a hash of
     ``doc_id``."""
-    chosen = (labels.where("quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
-              .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_documents))
+    labelled = labels.where("quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", "quality")
+    chosen = (tables.low_hashes(labelled, sample_documents).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_documents))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "quality").collect()
     return train([r["text"] for r in rows], np.array([int(r["quality"] > 0) for r in rows]))
 

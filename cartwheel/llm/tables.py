@@ -23,6 +23,20 @@ def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= most else stored
 
 
+def low_hashes(rows: DataFrame, most: int, group: str | None = None) -> DataFrame:
+    """Rows whose ``doc_id`` has one of the lowest hashes, of all or of each ``group``: as many as
+    ``most`` and a few more, where ids don't repeat.
+
+    Taking the exact first ``most`` of these by hash costs little, as no task holds more than its share.
+    """
+    wide = most + 6 * most ** 0.5
+    size = F.lit(rows.count()) if group is None else F.col("_size")
+    if group is not None:
+        rows = rows.join(small(rows.groupBy(group).agg(F.count("*").alias("_size"))), group)
+    share = F.least(F.lit(1.0), F.lit(wide) / F.greatest(size, F.lit(1)))
+    return rows.where(F.xxhash64("doc_id").cast("double") <= share * 2.0 ** 64 - 2.0 ** 63).drop("_size")
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
