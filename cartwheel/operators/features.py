@@ -12,13 +12,15 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import as_datetime, mean_minutes_half_up, span_micros, ts_literal
 from cartwheel.operators import marts
 
 FEATURE_TTL = dt.timedelta(days=90)
+# More slots compare fewer snapshots with a request, but copy long-lived snapshots more often.
+TTL_SLOTS = 30
 
 
 @dataclass(frozen=True)
@@ -114,27 +116,43 @@ def lookup_features(keys: DataFrame, online: DataFrame, view: FeatureView = USER
     return distinct.join(online, view.entity, "left").select(*view.columns())
 
 
+def _slot(time: Column, view: FeatureView) -> Column:
+    """The number of the time slot that ``time`` is in; a view's time-to-live takes ``TTL_SLOTS`` of them."""
+    width = view.ttl.total_seconds() * 1e6 / TTL_SLOTS
+    return F.floor(span_micros(ts_literal(dt.datetime(1970, 1, 1)), time) / F.lit(width))
+
+
+def valid_snapshots(snapshots: DataFrame, view: FeatureView = USER_FEATURES) -> DataFrame:
+    """Each snapshot with its time of validity, ``_from`` until ``_next`` or the end of the TTL, once
+    for every time slot that this touches."""
+    key, ts_field = view.entity, view.timestamp_field
+    snaps = feature_rows(snapshots, view).filter(F.col(key).isNotNull() & F.col(ts_field).isNotNull())
+    # Snapshots sharing a time resolve to the largest feature values, as in the online table.
+    versions = snaps.groupBy(F.col(key).alias("_k"), F.col(ts_field).alias("_from")).agg(
+        F.max(F.struct(*[n for n, _ in view.features])).alias("_snap"))
+    versions = versions.withColumn("_next", F.lead("_from").over(Window.partitionBy("_k").orderBy("_from")))
+    ttl = F.make_dt_interval(F.lit(view.ttl.days), F.lit(0), F.lit(0), F.lit(view.ttl.seconds))
+    versions = versions.withColumn("_until", F.col("_from") + ttl)
+    slots = F.sequence(_slot(F.col("_from"), view), _slot(F.least("_next", "_until"), view))
+    return versions.withColumn("_slot", F.explode(slots))
+
+
 def point_in_time_join(requests: DataFrame, snapshots: DataFrame, request_time: str,
                        view: FeatureView = USER_FEATURES) -> DataFrame:
     """Attach to every request row the newest snapshot at or before its time and within the TTL.
 
     Each snapshot is valid until the entity's next one or the end of the TTL, so a request
-    matches one snapshot at most, and the join never multiplies rows.  An entity's requests
-    are never gathered in one group: Spark may split a busy entity's side of the join.
-    Requests without an entity don't take part in it.
+    matches one snapshot at most, and the join never multiplies rows.  Entity and time slot are
+    the join's keys: a request meets only the snapshots of its slot, and a busy entity's rows are
+    spread over its slots.  Requests without an entity don't take part in the join.
     """
-    key, ts_field = view.entity, view.timestamp_field
+    key = view.entity
     names = [n for n, _ in view.features]
-    snaps = feature_rows(snapshots, view).filter(F.col(key).isNotNull() & F.col(ts_field).isNotNull())
-    # Snapshots sharing a time resolve to the largest feature values, as in the online table.
-    versions = snaps.groupBy(F.col(key).alias("_k"), F.col(ts_field).alias("_from")).agg(F.max(F.struct(*names)).alias("_snap"))
-    versions = versions.withColumn("_next", F.lead("_from").over(Window.partitionBy("_k").orderBy("_from")))
-    ttl = F.make_dt_interval(F.lit(view.ttl.days), F.lit(0), F.lit(0), F.lit(view.ttl.seconds))
     time = F.col(request_time)
-    valid = ((F.col(key) == F.col("_k")) & (time >= F.col("_from")) & (time <= F.col("_from") + ttl)
-             & (F.col("_next").isNull() | (time < F.col("_next"))))
+    valid = ((F.col(key) == F.col("_k")) & (_slot(time, view) == F.col("_slot")) & (time >= F.col("_from"))
+             & (time <= F.col("_until")) & (F.col("_next").isNull() | (time < F.col("_next"))))
     found = [F.col("_from").alias("snapshot_timestamp"), *[F.col("_snap")[n].alias(n) for n in names]]
-    known = requests.filter(F.col(key).isNotNull()).join(versions, valid, "left").select(*requests.columns, *found)
+    known = requests.filter(F.col(key).isNotNull()).join(valid_snapshots(snapshots, view), valid, "left").select(*requests.columns, *found)
     types = {f.name: f.dataType for f in known.schema.fields}
     nothing = [F.lit(None).cast(types[n]).alias(n) for n in ("snapshot_timestamp", *names)]
     return known.unionByName(requests.filter(F.col(key).isNull()).select(*requests.columns, *nothing))

@@ -61,6 +61,23 @@ def test_point_in_time_edges(spark):
     ]
 
 
+def test_a_busy_users_requests_meet_only_snapshots_of_their_time(spark):
+    # Made-up rows: one user with a snapshot every seven hours and 20,000 requests, some before and after all of them.
+    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    after = lambda hours, minutes: start + F.make_dt_interval(hours=hours, mins=minutes)
+    snaps = spark.range(1000).select(
+        F.lit(1).cast("bigint").alias("user_id"), after(F.col("id").cast("int") * 7, F.lit(0)).alias("event_timestamp"),
+        F.col("id").alias("count_interactions_last_7_days"), F.lit(0).alias("count_clicks_last_7_days"),
+        F.lit(0).alias("count_purchases_last_7_days"), F.lit(0.5).alias("avg_daily_session_duration_minutes"))
+    minute = (F.col("id") * 31 - 40_000).cast("int")
+    requests = spark.range(20_000).select(F.lit(1).cast("bigint").alias("user_id"), minute.alias("minute"), after(F.lit(0), minute).alias("at"))
+    assert FE.valid_snapshots(snaps).groupBy("_slot").count().agg(F.max("count")).first()[0] <= 12
+    got = FE.point_in_time_join(requests, snaps, "at").select("minute", "count_interactions_last_7_days").collect()
+    last = 999 * 420
+    want = {m: None if m < 0 or m > last + 90 * 1440 else min(m // 420, 999) for m in range(-40_000, 20_000 * 31 - 40_000, 31)}
+    assert len(got) == len(want) and dict(map(tuple, got)) == want
+
+
 def test_snapshots_have_no_future_leakage_and_replace(spark):
     data_dir = sf_dir("odd")
     first = P.append_feature_snapshot(spark, data_dir)
