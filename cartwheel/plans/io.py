@@ -15,9 +15,10 @@ from cartwheel.plans import transform as T
 from cartwheel.plans.interactions import ENCODE_PRODUCT_IDS_SQL, ENCODE_USER_IDS_SQL, strengths
 from cartwheel.plans.transform import build_user_features_mart
 from cartwheel.session import lake_root, materialize, new_run_id
-from cartwheel.sources.catalog import publish_table, publish_view
+from cartwheel.sources.catalog import publish_table, publish_view, table_exists
 from cartwheel.sources.files import csv_scan, csv_sink, json_lines_scan, json_lines_sink
 from cartwheel.sources.ingest import ingest_raw
+from cartwheel.sources.keyed import create_keyed, update_keyed
 from cartwheel.sources.tables import schema_of
 
 CLEAN_DB = "clean"
@@ -128,18 +129,18 @@ def run_transform_models(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
 
 def merge_into(target_name: str, updates: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """Merge ``updates`` into the stored table ``clean.<target_name>`` (latest version per key wins)."""
+    """Merge ``updates`` into the stored table ``clean.<target_name>`` (latest version per key wins).
+
+    Only the buckets of the updated keys are rewritten.
+    """
     spark = updates.sparkSession
-    qualified = f"{CLEAN_DB}.{target_name}"
-    if spark.catalog.tableExists(qualified):
-        target = spark.table(qualified)
-    else:
-        target = spark.createDataFrame([], updates.schema)
-    return publish_table(merge_latest(target, updates, key, order_cols), CLEAN_DB, target_name)
+    if not table_exists(spark, f"{CLEAN_DB}.{target_name}"):
+        create_keyed(spark, CLEAN_DB, target_name, updates.schema, key)
+    return update_keyed(updates, CLEAN_DB, target_name, lambda stored, new: merge_latest(stored, new, key, order_cols))
 
 
 def upsert_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw events into an empty ``clean.user_events`` keyed by event_id, latest arrival winning."""
     events = raw(spark, data_dir, "user_events")
-    publish_table(spark.createDataFrame([], events.schema), CLEAN_DB, "user_events")
+    create_keyed(spark, CLEAN_DB, "user_events", events.schema, "event_id")
     return merge_into("user_events", events, "event_id", ["received_at"])

@@ -9,6 +9,7 @@ kept for rollback; their retention is left to the operator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartwheel.session import lake_root, new_run_id
 
@@ -109,6 +110,16 @@ def publish_partitions(df: DataFrame, database: str, name: str, partition_col: s
     return switch_partitions(df, database, name, partition_col, values, stage_partitions(df, database, name, partition_col))
 
 
+def create_partitioned(spark: SparkSession, database: str, name: str, schema: StructType, partition_col: str,
+                       properties: dict[str, str] | None = None) -> None:
+    """Create ``database.name`` with the columns of ``schema`` and no partitions yet."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    more = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}, `{partition_col}` STRING) USING parquet "
+              f"PARTITIONED BY (`{partition_col}`) LOCATION '{lake_root(spark)}/{database}/{name}/_base'"
+              + (f" TBLPROPERTIES ({more})" if more else ""))
+
+
 def stage_partitions(df: DataFrame, database: str, name: str, partition_col: str) -> str:
     """Write new versions of partitions without showing them yet; returns their folder."""
     location = f"{lake_root(df.sparkSession)}/{database}/{name}/v_{new_run_id()}"
@@ -123,9 +134,7 @@ def switch_partitions(df: DataFrame, database: str, name: str, partition_col: st
     qualified = f"`{database}`.`{name}`"
     payload = df.drop(partition_col)
     if not table_exists(spark, f"{database}.{name}"):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in payload.schema.fields)
-        spark.sql(f"CREATE TABLE {qualified} ({columns}, `{partition_col}` STRING) USING parquet "
-                  f"PARTITIONED BY (`{partition_col}`) LOCATION '{lake_root(spark)}/{database}/{name}/_base'")
+        create_partitioned(spark, database, name, payload.schema, partition_col)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
     for value in values:
         folder = f"{location}/{partition_col}={value}"

@@ -18,6 +18,7 @@ from cartwheel.sources import catalog
 from cartwheel.sources.catalog import publish_table
 from cartwheel.sources.files import csv_lines, csv_scan, csv_sink
 from cartwheel.sources.ingest import ingest_raw, load_csv_exports
+from cartwheel.sources.keyed import create_keyed, update_keyed
 from cartwheel.sources.tables import RAW_SOURCE_TABLES
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
@@ -86,12 +87,29 @@ def test_upsert_is_idempotent_and_split_insensitive(spark):
     again = P.merge_into("user_events", events, "event_id", ["received_at"])
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, snapshot), key=str)
     halves = events.randomSplit([0.5, 0.5], seed=7)
-    publish_table(spark.createDataFrame([], events.schema), "clean", "split_target")
     P.merge_into("split_target", halves[1], "event_id", ["received_at"])
     split = P.merge_into("split_target", halves[0], "event_id", ["received_at"])
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, snapshot), key=str)
 
 
+def test_an_update_rewrites_only_the_buckets_of_its_keys(spark):
+    # Made-up rows, one of them without a key.
+    schema = "name string, id bigint, at int"
+    rows = [(f"row {i}", i, 1) for i in range(500)] + [("no key", None, 1)]
+    create_keyed(spark, "clean", "dealt", StructType.fromDDL(schema), "id", buckets=8)
+    merge = lambda updates: P.merge_into("dealt", spark.createDataFrame(updates, schema), "id", ["at"])
+    files = lambda: set(spark.table("clean.dealt").inputFiles())
+    assert merge([]).count() == 0
+    assert sorted(map(tuple, merge(rows).collect()), key=str) == sorted(rows, key=str)
+    before = files()
+    got = merge([("newer", 7, 2), ("older", 7, 0)])
+    assert len(before - files()) == len(files() - before) == 1 and len(before) == 8
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([r for r in rows if r[1] != 7] + [("newer", 7, 2)], key=str)
+    publish_table(spark.range(3), "clean", "not_dealt")
+    with pytest.raises(ValueError):
+        update_keyed(spark.range(3), "clean", "not_dealt", merge)
+
+
 def test_csv_of_other_tools(spark, scratch_dir):
     # Made-up rows: gaps turn whole numbers into 31.0, and times may lack a fraction.
     path = f"{scratch_dir}/app_users_{uuid.uuid4().hex}.csv"
