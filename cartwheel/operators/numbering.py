@@ -7,6 +7,9 @@ aggregate whose boundaries become literals of the plan), rows are numbered insid
 small table of bucket counts.  Buckets hold about ``rows / buckets`` rows each, the
 offset table has ``groups x buckets`` rows, and because the boundaries are literals a
 recomputed task after an executor loss numbers its rows exactly as before.
+
+A value that fills whole ranges by itself, such as a default that most rows share, is cut further
+at quantiles of the first tie-break column, so its rows spread over several tasks too.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from cartwheel.session import materialize
 
@@ -36,6 +40,37 @@ def range_boundaries(df: DataFrame, order_col: str, buckets: int) -> list:
     return sorted({v for v in values if v is not None})
 
 
+def ranges(df: DataFrame, order_col: str, tiebreak_cols: Sequence[str], buckets: int) -> Column:
+    """The number of the range of each row: about ``buckets`` of them, ascending in ``order_col``
+    and, among the rows of a frequent value, in the first tie-break column.
+
+    Tie-break columns that have no quantiles (texts) leave a frequent value in one range.
+    """
+    if buckets <= 1:
+        return F.lit(0)
+    fractions = [i / buckets for i in range(1, buckets)]
+    found, rows, nulls = df.agg(F.percentile_approx(order_col, fractions, QUANTILE_ACCURACY), F.count("*"),
+                                F.count_if(F.col(order_col).isNull())).first()
+    found = found or []
+    value = F.col(order_col)
+    coarse = bucket_of(value, sorted(set(found)))
+    # A value found at two neighbouring quantiles has at least the rows of one range.
+    frequent = sorted({v for v in found if found.count(v) > 1}) + ([None] if nulls * buckets > rows else [])
+    if not frequent or not tiebreak_cols or not isinstance(df.schema[tiebreak_cols[0]].dataType, (NumericType, TimestampType, TimestampNTZType, DateType)):
+        return coarse
+    is_frequent = value.isin([v for v in frequent if v is not None]) | (value.isNull() if None in frequent else F.lit(False))
+    # Each gets ranges in proportion to its rows, so there are about ``buckets`` in all.
+    every = F.greatest(F.lit(1), F.floor(F.lit(rows) / F.col("_nb_n")))
+    cuts = (df.where(is_frequent).groupBy(order_col)
+            .agg(F.percentile_approx(tiebreak_cols[0], fractions, QUANTILE_ACCURACY).alias("_nb_cuts"), F.count("*").alias("_nb_n"))
+            .select(order_col, F.filter("_nb_cuts", lambda _, i: (i + 1) % every == 0)).collect())
+    # A frequent value is the lowest of its range, so the other rows of that range come last.
+    fine = F.lit(buckets)
+    for v, bounds in cuts:
+        fine = F.when(value.eqNullSafe(F.lit(v)), bucket_of(F.col(tiebreak_cols[0]), sorted(set(bounds or [])))).otherwise(fine)
+    return coarse * (buckets + 2) + fine
+
+
 def bucket_of(col: Column, bounds: Sequence) -> Column:
     """Index of the range holding ``col``: a balanced CASE tree over the boundaries (depth log2)."""
 
@@ -58,9 +93,8 @@ def sequence_numbers(df: DataFrame, order_col: str, out_col: str, *, partition_c
     """
     df = materialize(df)
     buckets = buckets or default_buckets(df)
-    bounds = range_boundaries(df, order_col, buckets)
     keys = list(partition_cols) + [BUCKET]
-    bucketed = df.withColumn(BUCKET, bucket_of(F.col(order_col), bounds))
+    bucketed = df.withColumn(BUCKET, ranges(df, order_col, tiebreak_cols, buckets))
     order = [F.col(order_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak_cols]
     numbered = bucketed.withColumn("_nb_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nb_n"))
@@ -69,7 +103,7 @@ def sequence_numbers(df: DataFrame, order_col: str, out_col: str, *, partition_c
     # Null-safe equality: a null group is a group of its own.
     renamed = offsets.select(*[F.col(k).alias(f"_nb_o_{k}") for k in keys], "_nb_offset")
     if not partition_cols:
-        # At most one row per bucket: a bounded table, safe to broadcast.
+        # One row per range, about twice ``buckets`` at most: a bounded table, safe to broadcast.
         renamed = F.broadcast(renamed)
     cond = [numbered[k].eqNullSafe(renamed[f"_nb_o_{k}"]) for k in keys]
     joined = numbered.join(renamed, on=cond, how="inner")

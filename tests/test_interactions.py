@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.numbering import dense_codes, sequence_numbers
+from cartwheel.operators.numbering import dense_codes, ranges, sequence_numbers
 from cartwheel.plans import interactions as P
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
@@ -47,6 +47,15 @@ def test_numbering_is_gap_free_under_any_bucketing(spark, buckets):
     assert [k for _, k, _ in out] == sorted(k for k, _ in rows)
 
 
+def test_rows_of_one_frequent_value_spread_over_ranges(spark):
+    rows = [(None if i % 4 == 0 else 5 if i % 4 < 3 else i, i * 7919 % 6000) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k bigint, tie bigint")
+    assert df.groupBy(ranges(df, "k", ["tie"], 12)).count().agg(F.max("count")).first()[0] < 1500
+    got = sequence_numbers(df, "k", "n", tiebreak_cols=["tie"], buckets=12).orderBy("n").collect()
+    order = lambda row: (row[0] is not None, row[0] or 0, row[1])
+    assert [(r["n"], r["k"], r["tie"]) for r in got] == [(i, *row) for i, row in enumerate(sorted(rows, key=order))]
+
+
 def test_numbering_within_groups(spark):
     rows = [("a", 3), ("a", 1), ("b", 2), ("a", 1), (None, 9), (None, 4)]
     df = spark.createDataFrame(rows, "g string, k bigint")
