@@ -149,6 +149,13 @@ def test_runs_that_pages_of_a_host_share_are_removed(spark):
     frame = "<div>welcome to the site of all sites</div><p>{}</p><div>call us now or write a letter today</div>"
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", frame.format(prose(i, 30))) for i in range(20)], "page_id bigint, url string, html string")
     assert {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()} == {i: prose(i, 30) for i in range(20)}
+    # The same whatever the size of blocks, and with a page that occurs more than once.
+    copies = pages.union(pages.where("page_id = 3")).union(pages.where("page_id = 3"))
+    got = page_text.compared_text(copies, block_pages=2).collect()
+    assert sorted((r["page_id"], r["text"]) for r in got) == sorted((i, prose(i, 30)) for i in [*range(20), 3, 3])
+    assert page_text.main_text(pages.where("false")).count() == page_text.compared_text(pages.where("false")).count() == 0
+    alone = page_text.compared_text(copies.where("page_id = 3")).collect()
+    assert len(alone) == 3 and all("welcome to the site" in r["text"] and prose(3, 30) in r["text"] for r in alone)
 
 
 def test_shared_runs_equal_a_plain_search():
@@ -158,7 +165,8 @@ def test_shared_runs_equal_a_plain_search():
     for i, s in enumerate(streams):
         for j in range(len(s) - 5):
             grams.setdefault(tuple(s[j:j + 6]), set()).add(i)
-    for s, got in zip(streams, page_text.shared_runs(streams)):
+    runs = page_text.Runs(streams)
+    for s, got in zip(streams, runs.covered(runs.pages >= 3)):
         want = np.zeros(len(s), bool)
         for j in range(len(s) - 5):
             want[j:j + 6] |= len(grams[tuple(s[j:j + 6])]) >= 3
