@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.operators.metrics import ranking_metrics
+from cartwheel.operators.recommend import first_unseen
 from cartwheel.plans import recommend as P
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
@@ -52,3 +53,12 @@ def test_auc_by_hand(spark):
     # total 5 / 6.  B: no list, 0.5.
     assert row["n_users"] == 2
     assert row["auc"] == pytest.approx((5 / 6 + 0.5) / 2)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_lists_of_any_length_give_the_first_unseen(spark, broadcast_rows):
+    lists = spark.createDataFrame([(0, pos, 100 + pos) for pos in range(1, 41)], "_all int, pos int, product_id bigint")
+    budgets = spark.createDataFrame([(u, 0, 2 + u % 5) for u in range(60)], "user_id bigint, _all int, budget int")
+    seen = spark.createDataFrame([(u, 101 + u % 3) for u in range(60)], "user_id bigint, product_id bigint")
+    got = first_unseen(budgets, lists, seen, "_all", broadcast_rows).select("user_id", "product_id").collect()
+    assert sorted(map(tuple, got)) == [(u, 100 + pos) for u in range(60) for pos in range(1, 3 + u % 5) if pos != 1 + u % 3]
