@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartwheel.session import lake_root, new_run_id
+from cartwheel.session import lake_root, new_run_id, settings
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
@@ -85,7 +85,9 @@ def publish_split(df: DataFrame, database: str, split_col: str, tables: dict[str
     spark = df.sparkSession
     ensure_database(spark, database)
     location = f"{lake_root(spark)}/{database}/_split_{'_'.join(sorted(tables.values()))}/v_{new_run_id()}"
-    df.write.mode("errorifexists").format("parquet").partitionBy(split_col).save(location)
+    # A task keeps one file open for each value, instead of sorting all its rows by value first.
+    with settings(spark, spark__sql__maxConcurrentOutputFileWriters=len(tables) + 1):
+        df.write.mode("errorifexists").format("parquet").partitionBy(split_col).save(location)
     payload_schema = df.drop(split_col).schema
     out = {}
     for value, name in tables.items():

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartwheel.operators.serving import NoFinishedRunError, latest_finished_run
 from cartwheel.plans import quality as Q
 from cartwheel.plans import serving as S
 from cartwheel.plans.common import raw
+from cartwheel.sources.catalog import publish_split
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
 CASES = [
@@ -63,3 +65,14 @@ def test_clean_tables_hold_the_passing_rows_unchanged(spark):
         clean, rest, given = spark.table(f"quality.clean_{name}"), spark.table(f"quality.quarantined_{name}"), raw(spark, data_dir, source)
         assert clean.columns == given.columns and "reason" in rest.columns
         assert clean.exceptAll(given).isEmpty() and clean.count() > rest.count()
+
+
+def test_a_split_is_written_without_sorting(spark, monkeypatch):
+    key, used = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(key)
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **b: (used.append(int(spark.conf.get(key))), save(self, *a, **b))[1])
+    rows = spark.range(100).selectExpr("id", "if(id % 5 = 0, 'bad', 'good') outcome")
+    tables = publish_split(rows, "split_tests", "outcome", {"good": "good_rows", "bad": "bad_rows"})
+    assert (tables["good"].count(), tables["bad"].count()) == (80, 20)
+    assert used == [3] and spark.conf.get(key) == before
