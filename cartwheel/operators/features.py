@@ -74,17 +74,20 @@ def feature_rows(df: DataFrame, view: FeatureView = USER_FEATURES) -> DataFrame:
 def snapshot_marts(dim: DataFrame, fact: DataFrame, as_ofs: Sequence[dt.datetime], days: int = 7) -> DataFrame:
     """The feature mart at several past times in one pass, without future leakage.
 
-    Each fact row is tagged with every cut-off at or after its event time (rows without
-    a time are dropped), then one grouping-sets aggregate keyed by cut-off feeds all
-    snapshots.  Output: one row per dimension row per cut-off, ``event_timestamp`` =
-    cut-off.
+    Fact rows are counted once, apart by the cut-offs before their event time and by the
+    seven-day spans that have begun (rows without a time are dropped).  Only the counts,
+    already dealt by user, are copied to every cut-off they belong to.  Output: one row per
+    dimension row per cut-off, ``event_timestamp`` = cut-off.
     """
     cuts = sorted(as_datetime(a) for a in as_ofs)
     cut_array = F.array(*[ts_literal(c) for c in cuts])
     ts = F.col("event_timestamp")
-    tagged = (fact.filter(F.col("user_id").isNotNull() & ts.isNotNull())
-              .withColumn("as_of", F.explode(F.filter(cut_array, lambda c: ts <= c))))
-    features = marts.per_user_features(tagged, F.col("as_of"), days, by=("as_of", "user_id"))
+    how_many = lambda conditions: sum((c.cast("int") for c in conditions), F.lit(0))
+    rollup = marts.user_rollup(fact.filter(F.col("user_id").isNotNull() & ts.isNotNull()),
+                               _before=how_many(ts > ts_literal(c) for c in cuts),
+                               _begun=how_many(ts >= ts_literal(c - dt.timedelta(days=days)) for c in cuts))
+    at_cuts = rollup.select("*", F.posexplode(cut_array).alias("_cut", "as_of")).where(F.col("_cut") >= F.col("_before"))
+    features = marts.features_of_rollup(at_cuts, F.col("_begun") > F.col("_cut"), by=("as_of", "user_id"))
     # One row per dimension row and cut-off, from the literal list of cut-offs.
     dim_by_cut = dim.select("user_id", "country", F.explode(cut_array).alias("as_of"))
     out = marts.mart_from_features(dim_by_cut, features, by=("as_of", "user_id"))

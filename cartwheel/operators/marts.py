@@ -6,12 +6,11 @@ Scale notes
   broadcast join only when the catalogue's measured size is under the broadcast
   threshold, and a sort-merge join otherwise; AQE splits skewed partitions (popular
   products, the null-key partition of events without a product).
-* The feature mart computes every per-user feature in one pass: a grouping-sets
-  aggregate over ``(user, category)``, ``(user, day)`` and ``(user)`` with map-side
-  partial aggregation, so a hot user (a crawler holding a large share of all rows)
-  collapses to at most days + categories + 1 rows per task before the shuffle, followed
-  by one aggregate per user.  The single-purpose aggregates (recent counts, favourite,
-  daily spans) go through the ``(user, day, category)`` rollup.
+* The feature mart counts the fact rows once by ``(user, day, category)``, spread over all
+  tasks, so a hot user (a crawler holding a large share of all rows) shrinks to at most
+  days x categories rows.  These are then dealt by user, and every per-user feature comes
+  from them without another shuffle.  The single-purpose aggregates (recent counts,
+  favourite, daily spans) go through the same kind of rollup.
 """
 
 from __future__ import annotations
@@ -161,44 +160,47 @@ def avg_session_duration(daily: DataFrame, cap_minutes: int = SESSION_CAP_MINUTE
         *by, mean_minutes_half_up("span_micros", "n_days").alias("avg_daily_session_duration_minutes"))
 
 
-def per_user_features(fact: DataFrame, as_of: dt.datetime | str | Column, days: int = 7,
-                      by: Sequence[str] = ("user_id",), cap_minutes: int = SESSION_CAP_MINUTES) -> DataFrame:
-    """7-day counts, favourite category and capped session minutes per user, in one pass over the fact rows.
+def user_rollup(fact: DataFrame, **marks: Column) -> DataFrame:
+    """Fact rows counted by user, day, category and ``marks``, with all rows of a user in one place.
 
-    One aggregate with grouping sets ``(user, category)``, ``(user, day)`` and ``(user)``
-    yields the per-category totals, the per-day spans and the per-user counts in a single
-    scan and shuffle; one more aggregate per user combines them.  (Three separate
-    aggregations would each scan the fact rows, since each prunes different columns.)
-    Only users with fact rows appear; ``as_of`` is a literal or a column among ``by``.
+    Rows are first dealt by all keys, so a busy user is counted by many tasks and arrives as a few rows.
     """
-    if isinstance(as_of, Column):
-        since = as_of - F.make_dt_interval(F.lit(days))
-    else:
-        since = ts_literal(as_datetime(as_of) - dt.timedelta(days=days))
     ts = F.col("event_timestamp")
-    recent = ts >= since
-    dated = fact.withColumn("event_date", F.to_date(ts))
-    keys = list(by)
-    sets = dated.groupingSets([keys + ["category"], keys + ["event_date"], keys], *keys, "category", "event_date")
-    grouped = sets.agg(
-        F.grouping_id().alias("_set"),
+    counts = fact.groupBy("user_id", F.to_date(ts).alias("event_date"), "category", *[c.alias(k) for k, c in marks.items()]).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(recent).alias("n_recent"),
-        F.count_if(recent & (F.col("event_type") == "click")).alias("n_recent_clicks"),
-        F.count_if(recent & (F.col("event_type") == "purchase")).alias("n_recent_purchases"),
+        F.count_if(F.col("event_type") == "click").alias("n_clicks"),
+        F.count_if(F.col("event_type") == "purchase").alias("n_purchases"),
         F.min(ts).alias("min_ts"),
         F.max(ts).alias("max_ts"),
     )
-    # grouping_id bits follow (*by, category, event_date): 1 = per category, 2 = per day, 3 = per user.
-    per_category, per_day, per_user = (F.col("_set") == 1), (F.col("_set") == 2), (F.col("_set") == 3)
+    return counts.repartition("user_id")
+
+
+def features_of_rollup(rollup: DataFrame, recent: Column, by: Sequence[str] = ("user_id",),
+                       cap_minutes: int = SESSION_CAP_MINUTES) -> DataFrame:
+    """Counts of ``recent`` rows, favourite category and capped session minutes per user.
+
+    Each row of a ``user_rollup`` counts for its category and for its day.  Its user's rows are in
+    one place, so neither these groups nor the users' sums are shuffled.
+    """
+    keys = list(by)
+    of_category = F.struct(F.lit(True).alias("_of_category"), "category", F.lit(None).cast("date").alias("event_date"))
+    of_day = F.struct(F.lit(False).alias("_of_category"), F.lit(None).cast("string").alias("category"), "event_date")
+    values = [F.when(recent, F.col(c)).otherwise(0).alias(r) for c, r in
+              (("n_rows", "n_recent"), ("n_clicks", "n_recent_clicks"), ("n_purchases", "n_recent_purchases"))]
+    sets = rollup.select(*keys, "n_rows", *values, "min_ts", "max_ts", F.inline(F.array(of_category, of_day)))
+    grouped = sets.groupBy(*keys, "_of_category", "category", "event_date").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_recent", "n_recent_clicks", "n_recent_purchases")],
+        F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
+    per_category, per_day = F.col("_of_category"), ~F.col("_of_category")
     cap = F.lit(cap_minutes * MICROS_PER_MINUTE).cast("bigint")
     span = F.coalesce(F.least(span_micros(F.col("min_ts"), F.col("max_ts")), cap), cap)
     best = F.min(F.when(per_category & F.col("category").isNotNull(),
                         F.struct((-F.col("n_rows")).alias("neg_n"), F.col("category"))))
     combined = grouped.groupBy(*keys).agg(
-        F.sum(F.when(per_user, F.col("n_recent"))).cast("bigint").alias("count_interactions_last_7_days"),
-        F.sum(F.when(per_user, F.col("n_recent_clicks"))).cast("bigint").alias("count_clicks_last_7_days"),
-        F.sum(F.when(per_user, F.col("n_recent_purchases"))).cast("bigint").alias("count_purchases_last_7_days"),
+        F.sum(F.when(per_category, F.col("n_recent"))).cast("bigint").alias("count_interactions_last_7_days"),
+        F.sum(F.when(per_category, F.col("n_recent_clicks"))).cast("bigint").alias("count_clicks_last_7_days"),
+        F.sum(F.when(per_category, F.col("n_recent_purchases"))).cast("bigint").alias("count_purchases_last_7_days"),
         best.getField("category").alias("favorite_category_last_7_days"),
         F.sum(F.when(per_day, span)).cast("bigint").alias("span_micros"),
         F.count_if(per_day).alias("n_days"),
@@ -209,6 +211,13 @@ def per_user_features(fact: DataFrame, as_of: dt.datetime | str | Column, days:
         mean_minutes_half_up("span_micros", "n_days").alias("avg_daily_session_duration_minutes"))
 
 
+def per_user_features(fact: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
+    """7-day counts, favourite category and capped session minutes of the users with fact rows."""
+    since = ts_literal(as_datetime(as_of) - dt.timedelta(days=days))
+    recent = F.coalesce(F.col("event_timestamp") >= since, F.lit(False))
+    return features_of_rollup(user_rollup(fact, _recent=recent), F.col("_recent"))
+
+
 def mart_from_features(dim: DataFrame, features: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Dimension rows joined to per-user features; counts default to 0 and minutes to 0.00."""
     keys = list(by)

@@ -7,7 +7,10 @@ import decimal
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwheel.operators import features as FE
+from cartwheel.operators import marts
 from cartwheel.plans import interactions as PI
 from cartwheel.plans import transform as T
 from cartwheel.sources.tables import schema_of
@@ -71,3 +74,27 @@ def test_strength_keeps_orphans(spark, edge_dir):
 def test_codes_follow_numeric_order(spark, edge_dir):
     got = sorted(tuple(r) for r in PI.encode_product_ids(spark, edge_dir).collect())
     assert got == [(10, 0), (20, 1), (30, 2), (99, 3)]
+
+
+def _made_up_events(spark):
+    """Made-up events of one busy user: 100 a day on ten days, in two categories."""
+    return spark.range(1000).selectExpr(
+        "1 + id div 10000 user_id", "if(id % 2 = 0, 'a', null) category", "'click' event_type",
+        "cast(timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(int(id / 100), 0, int(id % 100)) as timestamp_ntz) event_timestamp")
+
+
+def test_a_busy_user_is_counted_before_rows_are_dealt_by_user(spark):
+    rollup = marts.user_rollup(_made_up_events(spark))
+    assert rollup.count() == 20
+
+
+def test_snapshots_copy_counts_and_shuffle_no_copies(spark):
+    cuts = [dt.datetime(2024, 1, d) for d in (3, 6, 9)]
+    dim = spark.sql("SELECT 1L user_id, 'Poland' country")
+    out = FE.snapshot_marts(dim, _made_up_events(spark), cuts)
+    got = {r["event_timestamp"]: r["count_interactions_last_7_days"] for r in out.collect()}
+    # An event at midnight belongs to the cut-off at that time.
+    assert got == {cuts[0]: 201, cuts[1]: 501, cuts[2]: 701}
+    rollup = marts.user_rollup(_made_up_events(spark)).withColumn("as_of", F.explode(F.array(*[F.lit(c) for c in cuts])))
+    plan = marts.features_of_rollup(rollup, F.lit(True), by=("as_of", "user_id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "hashpartitioning(as_of" not in plan
