@@ -25,6 +25,7 @@ from cartwheel.functions.columns import as_datetime, mean_minutes_half_up, span_
 
 SESSION_CAP_MINUTES = 120
 MICROS_PER_MINUTE = 60_000_000
+PARTS_PER_SHUFFLE_PARTITION = 3
 
 
 def fact_events(stg_events: DataFrame, stg_products: DataFrame) -> DataFrame:
@@ -173,7 +174,9 @@ def user_rollup(fact: DataFrame, **marks: Column) -> DataFrame:
         F.min(ts).alias("min_ts"),
         F.max(ts).alias("max_ts"),
     )
-    return counts.repartition("user_id")
+    # Parts are small, as the groups made of one are held in memory at once.
+    parts = PARTS_PER_SHUFFLE_PARTITION * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.repartition(parts, "user_id")
 
 
 def features_of_rollup(rollup: DataFrame, recent: Column, by: Sequence[str] = ("user_id",),

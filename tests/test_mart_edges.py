@@ -86,6 +86,7 @@ def _made_up_events(spark):
 def test_a_busy_user_is_counted_before_rows_are_dealt_by_user(spark):
     rollup = marts.user_rollup(_made_up_events(spark))
     assert rollup.count() == 20
+    assert rollup.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_snapshots_copy_counts_and_shuffle_no_copies(spark):
