@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,40 @@ def test_language_model(spark, odd):
     assert language_model.score_documents(odd.where("false").withColumn("training", F.lit(True))).count() == 0
 
 
+def test_every_word_is_a_context(spark, monkeypatch):
+    """Made-up texts with more words than are frequent, in many blocks, against counts taken one by one."""
+    rng = np.random.default_rng(5)
+    common = [" ".join(f"c{i}" for i in rng.permutation(language_model.HEAD)) for _ in range(6)]
+    texts = common + ["left right", "left right", "up down", "up down left", None, ""] + ["left down", "left right", "never seen"]
+    docs = spark.createDataFrame([(i, t, i < 12) for i, t in enumerate(texts)], "doc_id bigint, text string, training boolean")
+    whole = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs).collect()}
+    assert whole[13] > whole[12] + 0.3
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
+    assert all(math.isclose(r["score"], whole[r["doc_id"]], rel_tol=1e-6) for r in language_model.score_documents(docs).collect())
+
+    ends = [["\n", *(t or "").split(), "\n"] for t in texts[:12]]
+    pairs, seen = Counter(p for t in ends for p in zip(t, t[1:])), Counter(w for t in ends for w in t[1:])
+    head = np.sort(language_model.read_block(pa.chunked_array([["c0 c1 c2"]]), np.zeros(1, np.uint64)).words)
+    of_blocks = [language_model._ask(head, 3)(pa.table({"text": texts[i:i + 4], "training": [True] * 4, "block": [i] * 4})) for i in (0, 4, 8)]
+    asked = pa.concat_tables(of_blocks)
+    followers, total = Counter(), Counter()
+    for bucket in range(3):
+        part = asked.filter(pc.equal(asked.column("bucket"), bucket))
+        counted = language_model._count(head)(part)
+        values = [language_model._unpack(t.column(c), d) for t, c, d in ((part, "words", np.uint64), (counted, "seen", np.int64), (counted, "followers", np.int64))]
+        for block in zip(*values):
+            for word, n, f in zip(*block):
+                total[word], followers[word] = n, f
+    assert sorted(total.values()) == sorted(seen.values())
+    rare = Counter(c for c, _ in pairs if c not in ("\n", "c0", "c1", "c2"))
+    assert sorted(f for w, f in followers.items() if w not in head) == sorted(rare.values())
+
+
+def test_probabilities_after_a_context_sum_to_one():
+    pair_seen, coarse = np.array([5, 1, 0, 2, 0]), np.array([0.1, 0.2, 0.3, 0.15, 0.25])
+    assert math.isclose(language_model.followed_by(pair_seen, 8, 3, coarse, 0.6).sum(), 1)
+
+
 def test_predictive_probabilities_sum_to_one():
     counts = np.random.default_rng(2).poisson(2.0, (30, 30)) * np.arange(30)
     assert np.allclose(language_model.sample_seating(counts).sum(1), 1)
