@@ -23,6 +23,7 @@ from cartwheel.session import materialize
 SAMPLE_DOCUMENTS = 20_000
 FEATURES = 40
 STEPS = 40
+STORED_STEPS = 8
 TOLERANCE = 1e-3
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -43,7 +44,7 @@ def n_tokens(text: str = "text") -> Column:
 
 def features(text: str = "text") -> Column:
     """The distinct lower-case words of a text and its distinct runs of ASCII marks."""
-    marks = F.split(F.regexp_replace(text, r"[^!-/:-@\[-`{-~]+", " "), " ")
+    marks = F.regexp_extract_all(text, F.lit(r"[!-/:-@\[-`{-~]+"), F.lit(0))
     return F.array_distinct(F.concat(F.split(F.lower(text), _SPACES), marks))
 
 
@@ -83,9 +84,9 @@ def with_posteriors(docs: DataFrame, model: Classifier, name: str) -> DataFrame:
     return docs.withColumn(name, F.transform(name, lambda s: s / F.aggregate(name, F.lit(0.0), lambda a, b: a + b)))
 
 
-def rate(p: str, steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps, from 1."""
-    x = F.lit(1.0)
+def rate(p: str, steps: list[list[float]], start: Column | None = None) -> Column:
+    """A document's rate after the given steps, from ``start`` or 1."""
+    x = F.lit(1.0) if start is None else start
     for step in steps:
         x = F.greatest(F.lit(0.0), x - sum((F.col(p)[k] * v for k, v in enumerate(step)), F.lit(0.0)))
     return x
@@ -98,8 +99,12 @@ def fit(tokens: DataFrame, targets: list[float], never_more: tuple[int, ...] = (
 
     ``tokens`` has the columns ``n`` and ``p``.  A step is the gradient of the squared misses,
     scaled by document length and each domain's curvature, which keeps it stable.
+
+    Documents with equal probabilities have one rate, so they are summed up first.  The rates so far
+    are stored every ``STORED_STEPS`` steps, so that a step costs the same however many came before.
     """
     domains = range(len(targets))
+    tokens = materialize(tokens.groupBy("p").agg(F.sum("n").alias("n")).withColumn("x", F.lit(1.0)))
     sums = lambda *terms: [v or 0.0 for v in tokens.agg(*[F.sum(F.col("n") * t) for t in terms]).first()]
     p = [F.col("p")[k] for k in domains]
     found = sums(*p, *[q * q for q in p])
@@ -114,7 +119,10 @@ def fit(tokens: DataFrame, targets: list[float], never_more: tuple[int, ...] = (
     steps: list[list[float]] = []
     while len(steps) < STEPS and any(abs(a - g) > TOLERANCE * total for a, g in zip(now, goal)):
         steps.append([2 / len(targets) * (a - g) / max(c, 1.0) for a, g, c in zip(now, goal, curvature)])
-        now = sums(*[q * rate("p", steps) for q in p])
+        x = rate("p", steps[(len(steps) - 1) // STORED_STEPS * STORED_STEPS:], F.col("x"))
+        if len(steps) % STORED_STEPS == 0:
+            tokens, x = materialize(tokens.withColumn("x", x)), F.col("x")
+        now = sums(*[q * x for q in p])
     return steps
 
 

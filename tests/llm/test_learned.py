@@ -149,3 +149,16 @@ def test_mixing_reaches_its_targets(spark, odd):
     rows = mixing.mix(odd, model, {"a": 0.5, "b": 0.5}).collect()
     assert len(rows) == len(ODD) and all(abs(sum(r["probabilities"]) - 1) < 1e-9 for r in rows)
     assert mixing.mix(odd.where("false"), model, {"a": 0.5, "b": 0.5}).count() == 0
+
+
+def test_mixing_steps_cost_the_same_however_many_came_before(spark, monkeypatch):
+    p, n, targets = [[0.9, 0.1], [0.2, 0.8], [0.2, 0.8], [0.6, 0.4]], [10, 200, 50, 40], [0.999, 0.001]
+    pending, rate = [], mixing.rate
+    monkeypatch.setattr(mixing, "rate", lambda p, steps, *start: pending.append(len(steps)) or rate(p, steps, *start))
+    steps = mixing.fit(spark.createDataFrame(list(zip(n, p)), "n bigint, p array<double>"), targets)
+    assert len(steps) == mixing.STEPS and max(pending) <= mixing.STORED_STEPS
+    probabilities, tokens, rates = np.array(p), np.array(n), np.ones(4)
+    goal, curvature = np.array(targets) * tokens.sum(), tokens @ probabilities ** 2
+    for step in steps:
+        assert np.allclose(step, (tokens * rates @ probabilities - goal) / curvature)
+        rates = np.maximum(0, rates - probabilities @ step)
